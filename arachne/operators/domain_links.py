@@ -213,7 +213,8 @@ def page_edges(records: DataFrame, domains: list[str], lenient: bool = False) ->
     pages = selected_pages(records, domains).where(F.col("src").isNotNull())
     walked = _walked(pages, lenient=lenient)
     kept = F.col("_o") if lenient else before(F.col("_o"), F.col("_stop"))
-    edges = walked.select("record_id", "src", F.explode(kept).alias("_e")).where(F.col("_e.dst").isNotNull())
+    # explode_outer: an inner explode would let the optimizer copy the walk into an inferred filter.
+    edges = walked.select("record_id", "src", F.explode_outer(kept).alias("_e")).where(F.col("_e.dst").isNotNull())
     return edges.select("record_id", "src", F.col("_e.dst").alias("dst"))
 
 

@@ -70,7 +70,8 @@ def host_link_occurrences(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     pages = wat_pages(records, keep=tuple(dict.fromkeys(("record_id", *keep)))).where(usable_source_uri(F.col("url")))
     stop = first_position(F.transform("links", lacks_path_or_url))
     walked = pages.select(*keep, "url", before(F.col("links"), stop).alias("links"))
-    links = walked.select(*keep, host_key(F.col("url")).alias("src"), F.explode("links").alias("_l"))
+    # explode_outer: an inner explode would let the optimizer copy the walk into an inferred filter.
+    links = walked.select(*keep, host_key(F.col("url")).alias("src"), F.explode_outer("links").alias("_l"))
     href = F.col("_l.url")
     edges = links.where(is_anchor(F.col("_l.path"), href) & is_host_candidate(href)).select(
         *keep, "src", host_key(href).alias("dst")

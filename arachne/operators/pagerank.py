@@ -93,52 +93,74 @@ def damped_ranks(totals: DataFrame, damping: float = DAMPING, key: str = "id") -
 # --------------------------------------------------------------------------- layout
 
 
-def _layout(edges: DataFrame, weight: F.Column, spark, n_parts: int) -> tuple[DataFrame, DataFrame]:
-    """Persisted, source-partitioned edges ``(src, bucket, dst, w)`` and the hub table.
+class _Layout:
+    """Edges ``(src, bucket, dst, w)`` partitioned by source and persisted, plus the hub map.
 
-    ``edges`` has ``src``, ``dst`` and ``deg``.  Returns the edge layout and a
-    small table ``(src, buckets)`` of sources split across several buckets.
+    ``hubs`` maps each source with more than ``edges / partitions`` edges to
+    its number of buckets; it has at most ``partitions`` entries, so it is
+    inlined into the plan as a literal map.  Without hubs the edges stay in
+    their source partitioning and rounds join on the source alone.
     """
-    total = edges.count()
+
+    def __init__(self, edges: DataFrame, hubs: dict, keys: list[str]):
+        self.edges = edges
+        self.hubs = hubs
+        self.keys = keys
+
+    def spread(self, values: DataFrame, value: str) -> DataFrame:
+        """``(src, [bucket,] value)``: hub rows replicated once per bucket."""
+        if not self.hubs:
+            return values.select("src", value)
+        buckets = F.create_map(*[x for k, b in self.hubs.items() for x in (F.lit(k), F.lit(b))])
+        n = F.coalesce(buckets[F.col("src")], F.lit(1))
+        return values.select("src", F.explode(F.sequence(F.lit(0), n - 1)).alias("bucket"), value)
+
+    def send(self, values: DataFrame, value: str) -> DataFrame:
+        """``sum(value * w)`` per target over the edges of the sources in ``values``."""
+        sent = self.spread(values, value).join(self.edges, self.keys)
+        return sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col(value) * F.col("w")).alias("total"))
+
+    def release(self) -> None:
+        self.edges.unpersist()
+
+
+def _layout(edges: DataFrame, n_parts: int, merge_parallel: bool) -> _Layout:
+    """Lay out ``(src, dst)`` edges for the rounds; one shuffle by source.
+
+    With ``merge_parallel`` parallel edges become one edge of weight
+    ``multiplicity / out_arcs``; otherwise duplicates are dropped and each
+    distinct edge weighs ``1 / distinct_targets``.  Deduplication and degrees
+    run inside the source partitions, so the edges cross the network once.
+    """
+    by_src = edges.select("src", "dst").repartition(n_parts, "src")
+    per_src = Window.partitionBy("src")
+    if merge_parallel:
+        pairs = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+        degs = pairs.select("src", "dst", "mult", F.sum("mult").over(per_src).alias("_deg"), F.count(F.lit(1)).over(per_src).alias("_rows"))
+        base = degs.select("src", "dst", (F.col("mult") / F.col("_deg")).alias("w"), "_rows")
+    else:
+        pairs = by_src.distinct()
+        degs = pairs.select("src", "dst", F.count(F.lit(1)).over(per_src).alias("_rows"))
+        base = degs.select("src", "dst", (F.lit(1.0) / F.col("_rows")).alias("w"), "_rows")
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    total = base.count()
     share = max(1, math.ceil(total / n_parts))
-    hubs = (
-        edges.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > share)
-        .select("src", F.least(F.lit(n_parts), F.ceil(F.col("_rows") / share)).cast("int").alias("buckets"))
-    )
-    # At most n_parts sources can each hold more than total / n_parts rows.
-    hubs = hubs.checkpoint(eager=True)
+    # At most n_parts sources can each hold more than total / n_parts edges.
+    heavy = base.where(F.col("_rows") > share).select("src", "_rows").distinct().collect()
+    hubs = {r["src"]: min(n_parts, math.ceil(r["_rows"] / share)) for r in heavy}
+    if not hubs:
+        return _Layout(base.select("src", "dst", "w"), {}, ["src"])
+    buckets = F.create_map(*[x for k, b in hubs.items() for x in (F.lit(k), F.lit(b))])
+    n = buckets[F.col("src")]
+    bucket = F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), n)).cast("int")
     laid = (
-        edges.join(F.broadcast(hubs), "src", "left")
-        .select(
-            "src",
-            F.when(F.col("buckets").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.xxhash64("dst"), F.col("buckets")))
-            .cast("int")
-            .alias("bucket"),
-            "dst",
-            weight.alias("w"),
-        )
+        base.select("src", bucket.alias("bucket"), "dst", "w")
         .repartition(n_parts, "src", "bucket")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return laid, hubs
-
-
-def _spread(values: DataFrame, hubs: DataFrame, value: str) -> DataFrame:
-    """Replicate the rows of hub sources once per bucket: ``(src, bucket, value)``."""
-    return values.join(F.broadcast(hubs), "src", "left").select(
-        "src",
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("bucket"),
-        value,
-    )
-
-
-def _spread_sum(laid: DataFrame, hubs: DataFrame, values: DataFrame, value: str) -> DataFrame:
-    """``sum(value * w)`` per target over the edges of the sources in ``values``."""
-    sent = _spread(values, hubs, value).join(laid, ["src", "bucket"])
-    return sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col(value) * F.col("w")).alias("total"))
+    laid.count()
+    base.unpersist()
+    return _Layout(laid, hubs, ["src", "bucket"])
 
 
 # --------------------------------------------------------------------------- fixed rounds
@@ -167,18 +189,18 @@ def pagerank_fixed(
     if iterations <= 0:
         return ranks.withColumnRenamed("id", key)
     n_parts = shuffle_partitions(spark)
-    laid, hubs = _layout(with_out_degree(e), 1.0 / F.col("deg"), spark, n_parts)
+    layout = _layout(e, n_parts, merge_parallel=False)
     reset = _reset(damping)
     try:
         ranks = ranks.checkpoint(eager=True)
         for k in range(iterations):
-            totals = _spread_sum(laid, hubs, ranks.withColumnRenamed("id", "src"), "rank")
+            totals = layout.send(ranks.withColumnRenamed("id", "src"), "rank")
             ranks = totals.select("id", (F.lit(reset) + F.lit(damping) * F.col("total")).alias("rank"))
             ranks = ranks.checkpoint(eager=True)
             if on_round is not None:
                 on_round(k + 1, ranks)
     finally:
-        laid.unpersist()
+        layout.release()
     return ranks.withColumnRenamed("id", key)
 
 
@@ -214,9 +236,7 @@ def pagerank_converged(
     checkpoint_root(spark)
     n_parts = shuffle_partitions(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    merged = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    weighted = merged.withColumn("deg", F.sum("mult").over(Window.partitionBy("src")))
-    laid, hubs = _layout(weighted, F.col("mult") / F.col("deg"), spark, n_parts)
+    layout = _layout(e, n_parts, merge_parallel=True)
 
     reset = _reset(damping)
     vertices = (
@@ -229,7 +249,7 @@ def pagerank_converged(
             frontier = delta.where(F.col("delta") > tol)
             if frontier.isEmpty():
                 break
-            totals = _spread_sum(laid, hubs, frontier.withColumnRenamed("id", "src"), "delta")
+            totals = layout.send(frontier.withColumnRenamed("id", "src"), "delta")
             delta = totals.select("id", (F.lit(damping) * F.col("total")).alias("delta")).checkpoint(eager=True)
             changes.append(delta)
         else:
@@ -239,7 +259,7 @@ def pagerank_converged(
             union = union.union(c)
         ranks = union.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint(eager=True)
     finally:
-        laid.unpersist()
+        layout.release()
     if normalize:
         ranks = normalize_ranks(ranks)
     return ranks.withColumnRenamed("id", key)
@@ -302,7 +322,7 @@ def pagerank_warm(
     checkpoint_root(spark)
     n_parts = shuffle_partitions(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    laid, hubs = _layout(with_out_degree(e), 1.0 / F.col("deg"), spark, n_parts)
+    layout = _layout(e, n_parts, merge_parallel=False)
     reset = _reset(damping)
     vertices = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
     if start is None:
@@ -313,7 +333,7 @@ def pagerank_warm(
     ranks = ranks.checkpoint(eager=True)
     try:
         for _ in range(max_iterations):
-            totals = _spread_sum(laid, hubs, ranks.withColumnRenamed("id", "src"), "rank")
+            totals = layout.send(ranks.withColumnRenamed("id", "src"), "rank")
             nxt = (
                 ranks.select("id", F.col("rank").alias("_old"))
                 .join(totals, "id", "left")
@@ -327,5 +347,5 @@ def pagerank_warm(
         else:
             raise ConvergenceError(f"no convergence within {max_iterations} rounds at tolerance {tol}")
     finally:
-        laid.unpersist()
+        layout.release()
     return ranks.withColumnRenamed("id", key)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arachne.operators.host_links import host_link_occurrences, short_source_uri
+from arachne.session import spread_input
 from arachne.operators.wat import (
     JSON_MIME,
     is_anchor,
     is_json_object,
     lacks_path_or_url,
     links_of,
-    parse_payload,
+    parse_once,
     target_uri,
 )
 
@@ -39,8 +40,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     string path or url) or ``ok``.  The payload is parsed only for JSON rows.
     """
     is_json = F.col("content_type") == JSON_MIME
-    parsed = F.when(is_json, parse_payload(F.col("payload")))
-    withp = records.withColumn("_j", parsed)
+    withp = spread_input(records).select("*", parse_once(F.col("payload"), when=is_json).alias("_j"))
     j = F.col("_j")
     links = links_of(j)
     status = (
@@ -152,8 +152,8 @@ def archive_summary(records: DataFrame) -> DataFrame:
     ``last_fetch`` and ``late_records``.
     """
     is_json = F.col("content_type") == JSON_MIME
-    parsed = records.select(
-        "archive", "fetch_time", is_json.alias("_json"), F.when(is_json, parse_payload(F.col("payload"))).alias("_j")
+    parsed = spread_input(records.select("archive", "fetch_time", "content_type", "payload")).select(
+        "archive", "fetch_time", is_json.alias("_json"), parse_once(F.col("payload"), when=is_json).alias("_j")
     )
     j = F.col("_j")
     links = links_of(j)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arachne.session import spread_input
+
 JSON_MIME = "application/json"
 ANCHOR_PATH = "A@/href"
 CORRUPT = "_corrupt_record"
@@ -88,13 +90,27 @@ def json_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("content_type") == JSON_MIME)
 
 
+def parse_once(payload: Column, when: Column | None = None) -> Column:
+    """The parsed envelope as a generator, so the payload is parsed exactly once.
+
+    Used as ``select(parse_once(...).alias("_j"))``.  A plain projection of
+    ``from_json`` lets the optimizer substitute the expression into every
+    filter pushed below it, parsing the same payload many times; the output
+    of a generator is an attribute that filters cannot be pushed through.
+    With ``when``, rows failing the condition get a null envelope unparsed.
+    """
+    parsed = parse_payload(payload) if when is None else F.when(when, parse_payload(payload))
+    return F.explode(F.array(parsed))
+
+
 def parsed_records(records: DataFrame, keep: tuple[str, ...] = ("record_id", "archive", "record_no")) -> DataFrame:
     """JSON records with ``is_object``, ``url`` and ``links`` parsed from the payload.
 
     Non-object payloads are kept (``is_object`` false) so that counters can
     see them; :func:`wat_pages` drops them.
     """
-    parsed = json_records(records).select(*keep, parse_payload(F.col("payload")).alias("_j"))
+    rows = spread_input(json_records(records).select(*keep, "payload"))
+    parsed = rows.select(*keep, parse_once(F.col("payload")).alias("_j"))
     return parsed.select(
         *keep,
         is_json_object(F.col("_j")).alias("is_object"),
@@ -115,7 +131,8 @@ def wat_pages(records: DataFrame, keep: tuple[str, ...] = ("record_id", "archive
 
 def page_links(pages: DataFrame, keep: tuple[str, ...] = ("record_id", "archive", "record_no", "url")) -> DataFrame:
     """One row per element of ``links``, in array order: ``keep``, ``pos``, ``path``, ``href``."""
-    return pages.select(*keep, F.posexplode("links").alias("pos", "_l")).select(
+    exploded = pages.select(*keep, F.posexplode_outer("links").alias("pos", "_l"))
+    return exploded.where(F.col("pos").isNotNull()).select(
         *keep,
         F.col("pos").cast("long").alias("pos"),
         F.col("_l.path").alias("path"),

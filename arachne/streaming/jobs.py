@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from arachne.functions.urls import domain_label, host_key
 from arachne.operators.domain_links import page_edges
 from arachne.operators.host_links import host_link_occurrences, short_source_uri
-from arachne.operators.wat import JSON_MIME, is_anchor, is_json_object, links_of, parse_payload
+from arachne.operators.wat import JSON_MIME, is_anchor, is_json_object, links_of, parse_once
 from arachne.streaming.sinks import BatchLog
 
 RECORD_SCHEMA = (
@@ -88,7 +88,7 @@ def stream_crawl_counters(
     """
     recs = distinct_records(record_stream(spark, source))
     is_json = F.col("content_type") == JSON_MIME
-    parsed = recs.select("archive", is_json.alias("_json"), F.when(is_json, parse_payload(F.col("payload"))).alias("_j"))
+    parsed = recs.select("archive", is_json.alias("_json"), parse_once(F.col("payload"), when=is_json).alias("_j"))
     j = F.col("_j")
     uri = j["Envelope"]["WARC-Header-Metadata"]["WARC-Target-URI"]
     bad = F.col("_json") & (~is_json_object(j) | short_source_uri(uri))
@@ -111,7 +111,7 @@ def stream_hourly_anchor_links(
     recs = distinct_records(record_stream(spark, source)).where(
         (F.col("content_type") == JSON_MIME) & F.col("target_uri").isNotNull()
     )
-    parsed = recs.select("fetch_time", "target_uri", parse_payload(F.col("payload")).alias("_j"))
+    parsed = recs.select("fetch_time", "target_uri", parse_once(F.col("payload")).alias("_j"))
     links = links_of(F.col("_j"))
     usable = parsed.where(is_json_object(F.col("_j")) & links.isNotNull())
     per_page = usable.select(

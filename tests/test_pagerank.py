@@ -132,15 +132,14 @@ def test_converged_matches_brute_force_with_a_hub(spark):
 
 def test_hub_source_is_split_across_buckets(spark):
     rows = skewed_graph(n=5000)
-    e = pr.with_out_degree(edges_df(spark, rows, "long"))
-    laid, hubs = pr._layout(e, 1.0 / F.col("deg"), spark, 8)
+    layout = pr._layout(edges_df(spark, rows, "long"), 8, merge_parallel=False)
     try:
-        hub = {r["src"]: r["buckets"] for r in hubs.collect()}
-        assert hub.get(0, 0) > 1
-        buckets = laid.where(F.col("src") == 0).select("bucket").distinct().count()
-        assert buckets == hub[0]
+        assert layout.hubs.get(0, 0) > 1
+        buckets = layout.edges.where(F.col("src") == 0).select("bucket").distinct().count()
+        assert buckets == layout.hubs[0]
+        assert layout.keys == ["src", "bucket"]
     finally:
-        laid.unpersist()
+        layout.release()
 
 
 def test_ranks_do_not_depend_on_partitioning(spark):
