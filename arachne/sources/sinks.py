@@ -16,25 +16,49 @@ def _line_breaking(c: Column) -> Column:
     return c.rlike("[\\t\\r\\n]")
 
 
+def _shortest_text_udf():
+    """Arrow-batched formatter: shortest round-trip decimal of a double, no exponent.
+
+    Java's ``Double.toString`` (behind ``cast(double as string)``) is not
+    always the shortest round-trip form before JDK 19, so the text comes from
+    Python's ``repr``, which is.  Defined inside a factory so the executors
+    need nothing but pandas to run it.
+    """
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    def plain(v):
+        if v is None or v != v:
+            return None
+        r = repr(float(v))
+        if "e" not in r and "E" not in r:
+            return r if "." in r or "inf" in r else r + ".0"
+        mant, exp = r.lower().split("e")
+        sign = "-" if mant.startswith("-") else ""
+        mant = mant.lstrip("-")
+        digits = mant.replace(".", "")
+        point = (mant.index(".") if "." in mant else len(mant)) + int(exp)
+        if point <= 0:
+            return sign + "0." + "0" * (-point) + digits.rstrip("0")
+        if point >= len(digits):
+            return sign + digits + "0" * (point - len(digits)) + ".0"
+        return sign + digits[:point] + "." + digits[point:]
+
+    def shortest_text(values):
+        return values.map(plain)
+
+    # Real types, not the postponed strings of this module, so Spark can read the hints.
+    shortest_text.__annotations__ = {"values": pd.Series, "return": pd.Series}
+    return pandas_udf(shortest_text, "string")
+
+
 def rank_text(rank: Column) -> Column:
     """Shortest decimal text of a double that parses back to it, without exponent.
 
-    ``cast(double as string)`` gives the shortest digits but switches to
-    ``d.dddE±n`` outside [1e-3, 1e7); that form is rewritten positionally, so
-    ``1.0E7`` becomes ``10000000.0`` and ``1.5E-4`` becomes ``0.00015``.
+    At least one digit follows the point: ``0.15``, ``1.0``, ``12.345``,
+    ``10000000.0``, ``0.00015``.
     """
-    s = rank.cast("string")
-    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, pattern, 1)
-    digits = F.concat(F.regexp_extract(s, pattern, 2), F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", ""))
-    exp = F.regexp_extract(s, pattern, 4).cast("int")
-    n = F.length(digits)
-    int_len = exp + 1
-    padded = F.rpad(digits, F.greatest(n, int_len), "0")
-    frac = F.substring(padded, int_len + 1, 1 << 20)
-    big = F.concat(sign, F.substring(padded, 1, int_len), F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    return F.when(~s.contains("E"), s).when(exp >= 0, big).otherwise(small)
+    return _shortest_text_udf()(rank)
 
 
 def rank_lines(ranks: DataFrame, key: str = "url", rank: str = "rank") -> DataFrame:

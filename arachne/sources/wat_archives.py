@@ -7,83 +7,201 @@ An archive is a sequence of gzip members, one WARC record each::
     \\r\\n
     <payload>\\r\\n\\r\\n
 
-The text reader splits the decompressed stream at ``WARC/1.0\\r\\n``; JSON
-payloads escape line breaks, so the separator cannot occur inside one.  Gzip
-is not splittable, so each file is read by one task and the number of files
-bounds the parallelism.  A damaged member ends its file (the rows before it
-are kept) and the file is reported instead of failing the job.
+Gzip is not splittable, so each file is read by one task and the number of
+files bounds the parallelism.  The scan is a custom reader (``mapInPandas``
+over the file list): it frames records by their ``Content-Length``, numbers
+them within their file, and turns a damaged member into a report row instead
+of a failed job, none of which the line-oriented text source can do.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.operators.ordering import with_positions
 
-RECORD_SEPARATOR = "WARC/1.0\r\n"
-_HEADER_END = "\r\n\r\n"
-
-
-def _header(headers: F.Column, name: str) -> F.Column:
-    pattern = rf"(?:^|\r\n){name}: ([^\r\n]*)"
-    return F.when(headers.rlike(pattern), F.regexp_extract(headers, pattern, 1))
+RECORD_SCHEMA = (
+    "archive string, record_no long, warc_type string, record_id string, content_type string, "
+    "content_length long, payload string, damaged string"
+)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI that file metadata reports."""
+    """``path`` as a fully qualified URI."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.makeQualified(p).toUri().toString()
 
 
+def list_archive_files(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """Files under ``paths`` (files, folders or globs), as qualified URIs, on the driver.
+
+    This is the file listing any file source does before planning; it is
+    bounded by the number of archives, not their size.
+    """
+    out = []
+    for given in [paths] if isinstance(paths, str) else paths:
+        p = spark._jvm.org.apache.hadoop.fs.Path(given)
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        for st in fs.globStatus(p) or []:
+            if st.isDirectory():
+                it = fs.listFiles(st.getPath(), True)
+                while it.hasNext():
+                    f = it.next().getPath()
+                    if not f.getName().startswith(("_", ".")):
+                        out.append(f.toUri().toString())
+            else:
+                out.append(st.getPath().toUri().toString())
+    return sorted(dict.fromkeys(out))
+
+
+def _archive_reader():
+    """The per-task reader: one archive file in, one row per record out.
+
+    Defined inside a factory so that executors need only the standard
+    library, pandas and pyarrow.
+    """
+    import zlib
+
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    columns = ["archive", "record_no", "warc_type", "record_id", "content_type", "content_length", "payload", "damaged"]
+    batch_rows = 512
+
+    def open_file(uri):
+        if uri.startswith("file:"):
+            return pafs.LocalFileSystem().open_input_stream("/" + uri[len("file:"):].lstrip("/"), compression=None)
+        filesystem, path = pafs.FileSystem.from_uri(uri)
+        return filesystem.open_input_stream(path, compression=None)
+
+    def inflate(raw):
+        """Decompressed bytes of consecutive gzip members, member by member."""
+        d, started = zlib.decompressobj(31), False
+        while True:
+            data = raw.read(1 << 20)
+            if not data:
+                break
+            while data:
+                started = True
+                out = d.decompress(data)
+                if out:
+                    yield out
+                if d.eof:
+                    data, d, started = d.unused_data, zlib.decompressobj(31), False
+                else:
+                    data = b""
+        if started:
+            raise EOFError("the last gzip member is truncated")
+
+    def split_records(buf):
+        """Complete records at the front of ``buf``: (headers, payload) pairs, and bytes used."""
+        out, pos = [], 0
+        while True:
+            while buf.startswith(b"\r\n", pos):
+                pos += 2
+            end = buf.find(b"\r\n\r\n", pos)
+            if end < 0:
+                return out, pos
+            head = bytes(buf[pos:end]).decode("utf-8", "replace").split("\r\n")
+            if head[0] != "WARC/1.0":
+                raise ValueError("a record does not start with a WARC/1.0 line")
+            headers = dict(h.partition(": ")[::2] for h in head[1:])
+            length = int(headers.get("Content-Length", "-1"))
+            if length < 0:
+                raise ValueError("a record has no Content-Length")
+            body_end = end + 4 + length
+            if len(buf) < body_end + 4:
+                return out, pos
+            out.append((headers, bytes(buf[end + 4 : body_end])))
+            pos = body_end + 4
+
+    def records_of(uri, name):
+        rows, n, buf = [], 0, bytearray()
+
+        def take():
+            nonlocal n, buf
+            found, used = split_records(buf)
+            del buf[:used]
+            for headers, body in found:
+                rows.append((name, n, headers.get("WARC-Type"), headers.get("WARC-Record-ID"),
+                             headers.get("Content-Type"), len(body), body.decode("utf-8", "replace"), None))
+                n += 1
+
+        try:
+            with open_file(uri) as raw:
+                for chunk in inflate(raw):
+                    buf += chunk
+                    take()
+                    if len(rows) >= batch_rows:
+                        yield rows
+                        rows = []
+            take()
+            if buf.strip():
+                raise EOFError("the archive ends inside a record")
+        except (EOFError, OSError, ValueError, zlib.error) as exc:
+            take_error = f"{type(exc).__name__}: {exc}"
+            try:
+                take()
+            except ValueError:
+                pass
+            rows.append((name, n, None, None, None, None, None, take_error))
+        if rows:
+            yield rows
+
+    def read(batches):
+        for pdf in batches:
+            for uri, name in zip(pdf["uri"], pdf["archive"]):
+                for rows in records_of(uri, name):
+                    yield pd.DataFrame(rows, columns=columns)
+
+    return read
+
+
+def scan_wat_archives(spark: SparkSession, paths: str | list[str], base_uri: str | None = None) -> DataFrame:
+    """One row per record of every archive file, plus one report row per damaged file.
+
+    Each file is read by its own task (gzip is not splittable), streaming
+    record by record: the ``Content-Length`` header frames each payload, so
+    the payload text may contain anything.  A damaged gzip member or a
+    truncated record ends its file: the records before it are kept and a row
+    with ``damaged`` set (and ``record_no`` = records read) reports it.
+    """
+    files = list_archive_files(spark, paths)
+    prefix = None
+    if base_uri is not None:
+        prefix = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", qualified(spark, base_uri)).rstrip("/") + "/"
+
+    def name_of(uri: str) -> str:
+        bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", uri)
+        return bare[len(prefix):] if prefix and bare.startswith(prefix) else uri
+
+    listing = spark.createDataFrame([(u, name_of(u)) for u in files], "uri string, archive string")
+    listing = listing.repartition(max(1, len(files)))
+    return listing.mapInPandas(_archive_reader(), RECORD_SCHEMA)
+
+
 def read_wat_archives(
     spark: SparkSession, paths: str | list[str], base_uri: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Archive files as ``(records, damaged)``.
 
     ``records``: ``archive`` (the file path, relative to ``base_uri`` when
-    given), ``record_no`` (0-based position in
-    the file), ``warc_type``, ``record_id``, ``content_type`` (null without
-    the header), ``content_length`` and ``payload`` (UTF-8 text).
-    ``damaged``: ``(archive, records_read)`` for files that ended in a damaged
-    member or a truncated record.
+    given), ``record_no`` (0-based position in the file), ``warc_type``,
+    ``record_id``, ``content_type`` (null without the header),
+    ``content_length`` and ``payload`` (UTF-8 text).  ``damaged``:
+    ``(archive, records_read, error)`` for files that ended in a damaged
+    member or a truncated record.  Both come from one lazy scan; persist or
+    checkpoint it with :func:`scan_wat_archives` when both are needed at scale.
     """
-    file_path = F.col("_metadata.file_path")
-    if base_uri is not None:
-        prefix = qualified(spark, base_uri).rstrip("/") + "/"
-        file_path = F.when(file_path.startswith(prefix), F.substring(file_path, len(prefix) + 1, 1 << 30)).otherwise(file_path)
-    raw = (
-        spark.read.option("lineSep", RECORD_SEPARATOR)
-        .option("ignoreCorruptFiles", "true")
-        .text(paths)
-        .select(file_path.alias("archive"), F.col("value").alias("_chunk"))
-        .withColumn("_seq", F.monotonically_increasing_id())
-        .where(F.col("_chunk") != "")
-    )
-    first = raw.groupBy("archive").agg(F.min("_seq").alias("_first"))
-    body = F.substring_index(F.col("_chunk"), _HEADER_END, 1)
-    rest = F.substring(F.col("_chunk"), F.length(body) + 5, F.lit(1 << 30))
-    complete = F.col("_chunk").contains(_HEADER_END) & F.col("_chunk").endswith(_HEADER_END)
-    payload = F.when(complete, F.left(F.col("_rest"), F.length("_rest") - 4))
-    parsed = (
-        raw.join(first, "archive")
-        .withColumn("_rest", rest)
-        .select(
-            "archive",
-            (F.col("_seq") - F.col("_first")).alias("record_no"),
-            _header(body, "WARC-Type").alias("warc_type"),
-            _header(body, "WARC-Record-ID").alias("record_id"),
-            _header(body, "Content-Type").alias("content_type"),
-            _header(body, "Content-Length").try_cast("long").alias("content_length"),
-            payload.alias("payload"),
-        )
+    scan = scan_wat_archives(spark, paths, base_uri)
+    records = scan.where(F.col("damaged").isNull()).drop("damaged")
+    damaged = scan.where(F.col("damaged").isNotNull()).select(
+        "archive", F.col("record_no").alias("records_read"), F.col("damaged").alias("error")
     )
-    intact = F.col("payload").isNotNull() & (F.octet_length("payload") == F.col("content_length"))
-    records = parsed.where(intact)
-    damaged = parsed.groupBy("archive").agg(
-        F.count_if(~intact).alias("_bad"), F.count_if(intact).alias("records_read")
-    ).where(F.col("_bad") > 0).drop("_bad")
     return records, damaged
 
 
