@@ -53,6 +53,8 @@ def spread_input(df):
     every payload alone.  Large inputs already arrive in many splits and are
     returned unchanged, so no shuffle is added where the data is big.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
