@@ -64,15 +64,18 @@ class CommitLog:
         return f"{self.folder}/commits"
 
     def entries(self) -> list[dict]:
+        """Complete commit records in commit order, read in one job."""
         names = sorted(n for n in list_children(self.spark, self.commits_folder) if n.startswith("c-"))
-        out = []
-        for name in names:
-            if not path_exists(self.spark, f"{self.commits_folder}/{name}/_SUCCESS"):
-                continue
-            row = self.spark.read.text(f"{self.commits_folder}/{name}").first()
-            if row is not None:
-                out.append(json.loads(row[0]))
-        return out
+        done = [f"{self.commits_folder}/{n}" for n in names if path_exists(self.spark, f"{self.commits_folder}/{n}/_SUCCESS")]
+        if not done:
+            return []
+        rows = self.spark.read.text(done).select(F.col("value"), F.col("_metadata.file_path").alias("f")).collect()
+        order = {name: i for i, name in enumerate(names)}
+
+        def rank(path: str) -> int:
+            return next((order[p] for p in path.split("/") if p in order), len(order))
+
+        return [json.loads(r["value"]) for r in sorted(rows, key=lambda r: rank(r["f"]))]
 
     def append(self, entry: dict) -> None:
         seq = len(list_children(self.spark, self.commits_folder))
