@@ -96,10 +96,13 @@ def damped_ranks(totals: DataFrame, damping: float = DAMPING, key: str = "id") -
 class _Layout:
     """Edges ``(src, bucket, dst, w)`` partitioned by source and persisted, plus the hub map.
 
-    ``hubs`` maps each source with more than ``edges / partitions`` edges to
-    its number of buckets; it has at most ``partitions`` entries, so it is
-    inlined into the plan as a literal map.  Without hubs the edges stay in
-    their source partitioning and rounds join on the source alone.
+    ``hubs`` maps the hash of each source with more than ``edges /
+    partitions`` edges to its number of buckets; it has at most
+    ``partitions`` entries, so it is inlined into the plan as a literal map.
+    Keying by hash works for any vertex type (ids, host names, structs); a
+    source whose hash collides with a hub's is split the same way, which
+    changes nothing in the result.  Without hubs the edges stay in their
+    source partitioning and rounds join on the source alone.
     """
 
     def __init__(self, edges: DataFrame, hubs: dict, keys: list[str]):
@@ -112,7 +115,7 @@ class _Layout:
         if not self.hubs:
             return values.select("src", value)
         buckets = F.create_map(*[x for k, b in self.hubs.items() for x in (F.lit(k), F.lit(b))])
-        n = F.coalesce(buckets[F.col("src")], F.lit(1))
+        n = F.coalesce(buckets[F.xxhash64("src")], F.lit(1))
         return values.select("src", F.explode(F.sequence(F.lit(0), n - 1)).alias("bucket"), value)
 
     def send(self, values: DataFrame, value: str) -> DataFrame:
@@ -146,12 +149,14 @@ def _layout(edges: DataFrame, n_parts: int, merge_parallel: bool) -> _Layout:
     total = base.count()
     share = max(1, math.ceil(total / n_parts))
     # At most n_parts sources can each hold more than total / n_parts edges.
-    heavy = base.where(F.col("_rows") > share).select("src", "_rows").distinct().collect()
-    hubs = {r["src"]: min(n_parts, math.ceil(r["_rows"] / share)) for r in heavy}
+    heavy = base.where(F.col("_rows") > share).select(F.xxhash64("src").alias("h"), "_rows").distinct().collect()
+    hubs = {}
+    for r in heavy:
+        hubs[r["h"]] = max(hubs.get(r["h"], 1), min(n_parts, math.ceil(r["_rows"] / share)))
     if not hubs:
         return _Layout(base.select("src", "dst", "w"), {}, ["src"])
     buckets = F.create_map(*[x for k, b in hubs.items() for x in (F.lit(k), F.lit(b))])
-    n = buckets[F.col("src")]
+    n = buckets[F.xxhash64("src")]
     bucket = F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), n)).cast("int")
     laid = (
         base.select("src", bucket.alias("bucket"), "dst", "w")

@@ -134,14 +134,25 @@ def test_hub_source_is_split_across_buckets(spark):
     rows = skewed_graph(n=5000)
     layout = pr._layout(edges_df(spark, rows, "long"), 8, merge_parallel=False)
     try:
-        assert layout.hubs.get(0, 0) > 1
+        hub = spark.range(1).select(F.xxhash64(F.lit(0).cast("long")).alias("h")).first().h
+        assert layout.hubs.get(hub, 0) > 1
         buckets = layout.edges.where(F.col("src") == 0).select("bucket").distinct().count()
-        assert buckets == layout.hubs[0]
+        assert buckets == layout.hubs[hub]
         assert layout.keys == ["src", "bucket"]
     finally:
         layout.release()
 
 
+def test_struct_keyed_hubs_rank_like_plain_keys(spark):
+    rows = skewed_graph(n=5000, seed=21)
+    plain = as_dict(pr.pagerank_fixed(edges_df(spark, rows, "long"), iterations=3))
+    keyed = spark.createDataFrame([(("d", s), ("d", t)) for s, t in rows], "src struct<d:string,p:long>, dst struct<d:string,p:long>")
+    got = {r["id"]["p"]: r["rank"] for r in pr.pagerank_fixed(keyed, iterations=3).collect()}
+    assert got.keys() == plain.keys()
+    for k in plain:
+        assert got[k] == pytest.approx(plain[k], rel=1e-9)
+
+
 def test_ranks_do_not_depend_on_partitioning(spark):
     rows = skewed_graph(seed=3)
     before = spark.conf.get("spark.sql.shuffle.partitions")
