@@ -21,7 +21,7 @@ are tagged and edges routed without a join or shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arachne.functions.urls import (
@@ -211,7 +211,39 @@ def isolate_bad_records(records: DataFrame, domains: list[str]) -> DataFrame:
 def page_edges(records: DataFrame, domains: list[str], lenient: bool = False) -> DataFrame:
     """Edge occurrences ``(record_id, src, dst)`` of the selected pages, by strict or lenient rules."""
     pages = selected_pages(records, domains).where(F.col("src").isNotNull())
-    walked = _walked(pages, lenient=lenient)
+    return _edges_of_walk(_walked(pages, lenient=lenient), lenient)
+
+
+def observed_page_edges(records: DataFrame, domains: list[str], lenient: bool = False) -> tuple[DataFrame, Observation]:
+    """:func:`page_edges` plus the page-mode counters, gathered in the same pass.
+
+    ``records_in`` counts JSON records before the domain test; ``exceptions``
+    counts non-object payloads, selected pages whose URI is empty after the
+    cuts, and strict walks that end in a failing anchor.  Read them from the
+    observation once an action has run on the edges.
+    """
+    seen = Observation("page-mode counters")
+    parsed = parsed_records(records, keep=PAGE_KEEP)
+    tagged = parsed.withColumn("domain", F.when(F.col("is_object") & F.col("url").isNotNull(), first_domain(F.col("url"), domains)))
+    selected_page = F.col("is_object") & F.col("domain").isNotNull()
+    keyed = tagged.withColumn("src", page_key(F.col("url")))
+    # Only selected pages with a key are walked; the others keep no links.
+    walkable = keyed.withColumn("links", F.when(selected_page & F.col("src").isNotNull(), F.col("links")))
+    walked = _walked(walkable, lenient=lenient)
+    failed_walk = (
+        F.col("src").isNotNull()
+        & F.col("_stop").isNotNull()
+        & ~F.coalesce(F.get(F.col("_o"), F.col("_stop"))["silent"], F.lit(True))
+    )
+    exception = ~F.col("is_object") | (selected_page & (page_uri_is_empty(F.col("url")) | (F.lit(not lenient) & failed_walk)))
+    counted = walked.observe(
+        seen, F.count(F.lit(1)).alias("records_in"), F.count_if(exception).alias("exceptions")
+    )
+    usable = counted.where(selected_page & F.col("src").isNotNull())
+    return _edges_of_walk(usable, lenient), seen
+
+
+def _edges_of_walk(walked: DataFrame, lenient: bool) -> DataFrame:
     kept = F.col("_o") if lenient else before(F.col("_o"), F.col("_stop"))
     # explode_outer: an inner explode would let the optimizer copy the walk into an inferred filter.
     edges = walked.select("record_id", "src", F.explode_outer(kept).alias("_e")).where(F.col("_e.dst").isNotNull())
@@ -253,6 +285,7 @@ __all__ = [
     "isolate_bad_records",
     "navigable_links",
     "page_counters",
+    "observed_page_edges",
     "page_edges",
     "resolve_links",
     "resolve_parent_links",

@@ -18,7 +18,7 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arachne.functions.urls import cross_site, host_key, is_host_candidate
@@ -61,13 +61,9 @@ def short_source_uri(url: Column) -> Column:
     return url.isNotNull() & (F.length(url) < 8) & (url != "http://")
 
 
-def host_link_occurrences(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every link occurrence that yields a host edge, by the full host-mode rules.
-
-    Returns ``keep`` columns plus ``src`` and ``dst``, one row per producing
-    link (copies of a record and repeated links each give a row).
-    """
-    pages = wat_pages(records, keep=tuple(dict.fromkeys(("record_id", *keep)))).where(usable_source_uri(F.col("url")))
+def _occurrences_of_pages(pages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Host edges of JSON-object pages (``url``, ``links`` and ``keep`` columns)."""
+    pages = pages.where(usable_source_uri(F.col("url")))
     stop = first_position(F.transform("links", lacks_path_or_url))
     walked = pages.select(*keep, "url", before(F.col("links"), stop).alias("links"))
     # explode_outer: an inner explode would let the optimizer copy the walk into an inferred filter.
@@ -79,6 +75,33 @@ def host_link_occurrences(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     return edges.where(cross_site(F.col("src"), F.col("dst")))
 
 
+def host_link_occurrences(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every link occurrence that yields a host edge, by the full host-mode rules.
+
+    Returns ``keep`` columns plus ``src`` and ``dst``, one row per producing
+    link (copies of a record and repeated links each give a row).
+    """
+    pages = wat_pages(records, keep=tuple(dict.fromkeys(("record_id", *keep))))
+    return _occurrences_of_pages(pages, keep)
+
+
+def observed_host_link_occurrences(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, Observation]:
+    """:func:`host_link_occurrences` plus the host-mode counters, gathered in the same pass.
+
+    The counters (``records_in``, ``exceptions``) are read from the returned
+    observation once an action has run on the occurrences, so the payloads
+    are parsed a single time for both.
+    """
+    seen = Observation("host-mode counters")
+    parsed = parsed_records(records, keep=tuple(dict.fromkeys(("record_id", *keep))))
+    counted = parsed.observe(
+        seen,
+        F.count(F.lit(1)).alias("records_in"),
+        F.count_if(~F.col("is_object") | short_source_uri(F.col("url"))).alias("exceptions"),
+    )
+    return _occurrences_of_pages(counted.where("is_object").drop("is_object"), keep), seen
+
+
 def host_graph(records: DataFrame) -> DataFrame:
     """Distinct cross-site host pairs ``(src, dst)`` of the records."""
     return host_link_occurrences(records).distinct()
@@ -120,6 +143,7 @@ __all__ = [
     "host_graph",
     "host_link_candidates",
     "host_link_occurrences",
+    "observed_host_link_occurrences",
     "link_counts",
     "page_links",
     "sorted_edges",

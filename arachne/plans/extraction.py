@@ -14,10 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from arachne.operators.domain_links import domain_page_graph, page_counters, watched_domains
-from arachne.operators.host_links import host_counters, host_graph
+from arachne.functions.urls import domain_label
+from arachne.operators.domain_links import observed_page_edges, route_edges_to_domains, watched_domains
+from arachne.operators.host_links import observed_host_link_occurrences
+from arachne.session import observed
 from arachne.sources.sinks import write_edges, write_edges_by_domain
 from arachne.sources.wat_archives import manifest_slice, records_in_slice
 
@@ -38,15 +41,22 @@ class ExtractionResult:
     missing: DataFrame | None = None
 
 
+def counters_frame(spark: SparkSession, seen: Observation) -> DataFrame:
+    """The observed ``(records_in, exceptions)`` as a one-row DataFrame."""
+    got = observed(seen, ("records_in", "exceptions"))
+    return spark.createDataFrame([(got["records_in"], got["exceptions"])], "records_in long, exceptions long")
+
+
 def crawl_host_links(records: DataFrame, output: str) -> ExtractionResult:
     """Distinct host pairs of ``records`` written as ``src<TAB>dst`` lines into ``output``.
 
-    The pairs are checkpointed once, then written and returned from the
-    checkpoint, so the records are parsed a single time.
+    One pass over the records: the pairs are checkpointed while the counters
+    are observed on the way, then written and returned from the checkpoint.
     """
-    edges = host_graph(records).checkpoint(eager=True)
+    occurrences, seen = observed_host_link_occurrences(records)
+    edges = occurrences.distinct().checkpoint(eager=True)
     rejected = write_edges(edges, output)
-    return ExtractionResult(edges=edges, rejected=rejected, counters=host_counters(records))
+    return ExtractionResult(edges=edges, rejected=rejected, counters=counters_frame(records.sparkSession, seen))
 
 
 def slice_records(manifest: DataFrame, records: DataFrame, start: int = 0, end: int | None = None):
@@ -73,13 +83,14 @@ def crawl_domain_links(
     """
     domains = watched_domains(watchlist)
     chosen, missing = slice_records(manifest, records, start, end)
-    chosen = chosen.drop("line_no")
-    edges = domain_page_graph(chosen, domains, lenient=lenient).checkpoint(eager=True)
+    found, seen = observed_page_edges(chosen.drop("line_no"), domains, lenient=lenient)
+    routed = route_edges_to_domains(found, domains)
+    edges = routed.select("domain", domain_label(F.col("domain")).alias("label"), "src", "dst").checkpoint(eager=True)
     rejected = write_edges_by_domain(edges, output)
     return ExtractionResult(
         edges=edges,
         rejected=rejected,
-        counters=page_counters(chosen, domains),
+        counters=counters_frame(records.sparkSession, seen),
         missing=missing,
     )
 
@@ -91,4 +102,4 @@ def missing_archive_paths(result: ExtractionResult) -> list[str]:
     return [r["path"] for r in result.missing.select("path").orderBy("path").collect()]
 
 
-__all__ = ["ExtractionResult", "crawl_domain_links", "crawl_host_links", "missing_archive_paths", "slice_records"]
+__all__ = ["ExtractionResult", "counters_frame", "crawl_domain_links", "crawl_host_links", "missing_archive_paths", "slice_records"]

@@ -17,10 +17,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arachne.operators.domain_links import page_counters, page_edges, route_edges_to_domains, watched_domains
+from arachne.operators.domain_links import observed_page_edges, route_edges_to_domains, watched_domains
 from arachne.operators.host_links import link_counts
 from arachne.operators.pagerank import initial_ranks, pagerank_fixed
 from arachne.functions.urls import domain_label
+from arachne.session import observed
 from arachne.sources.sinks import write_edges_by_domain
 from arachne.sources.wat_archives import manifest_slice
 
@@ -138,16 +139,10 @@ def resume_domain_extraction(
     for batch in _chunks(pending, archives_per_commit):
         rows = records.where(F.col("archive").isin(batch))
         part = log.new_part()
-        page_edges(rows, domains).select("src", "dst").distinct().write.parquet(part)
-        counts = page_counters(rows, domains).first()
-        log.append(
-            {
-                "archives": batch,
-                "part": part,
-                "records_in": int(counts["records_in"]),
-                "exceptions": int(counts["exceptions"]),
-            }
-        )
+        found, seen = observed_page_edges(rows, domains)
+        found.select("src", "dst").distinct().write.parquet(part)
+        counts = observed(seen, ("records_in", "exceptions"))
+        log.append({"archives": batch, "part": part, **counts})
         made += 1
         if stop_after is not None and made >= stop_after:
             raise StopRequested(f"stopped after {made} commits")

@@ -59,3 +59,15 @@ def spread_input(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def observed(seen, names: tuple[str, ...]) -> dict:
+    """Values of an ``Observation`` after its action, with zeros when nothing was observed.
+
+    Spark leaves the metrics row empty when the observed plan read no input
+    (for example an archive listed without records); counts are then zero.
+    """
+    if seen._jo.get().size() == 0:
+        return {n: 0 for n in names}
+    got = seen.get
+    return {n: int(got.get(n) or 0) for n in names}
