@@ -22,7 +22,7 @@ from arachne.operators.domain_links import observed_page_edges, route_edges_to_d
 from arachne.operators.host_links import observed_host_link_occurrences
 from arachne.session import observed
 from arachne.sources.sinks import write_edges, write_edges_by_domain
-from arachne.sources.wat_archives import manifest_slice, records_in_slice
+from arachne.sources.wat_archives import manifest_slice, read_manifest_range, records_in_slice
 
 
 @dataclass
@@ -31,14 +31,17 @@ class ExtractionResult:
 
     ``edges`` are all extracted rows (also those left out of the files),
     ``rejected`` the rows that could not be written as one line,
-    ``counters`` one row ``(records_in, exceptions)`` and ``missing`` the
-    listed archives that had no records (``None`` when no manifest is used).
+    ``counters`` one row ``(records_in, exceptions)``, ``missing`` the
+    listed archives that had no records (``None`` when no manifest is used)
+    and ``damaged`` the archive files that ended in a damaged member (when
+    archives were read from files).
     """
 
     edges: DataFrame
     rejected: DataFrame
     counters: DataFrame
     missing: DataFrame | None = None
+    damaged: DataFrame | None = None
 
 
 def counters_frame(spark: SparkSession, seen: Observation) -> DataFrame:
@@ -59,6 +62,26 @@ def crawl_host_links(records: DataFrame, output: str) -> ExtractionResult:
     return ExtractionResult(edges=edges, rejected=rejected, counters=counters_frame(records.sparkSession, seen))
 
 
+def crawl_archive_host_links(
+    spark: SparkSession,
+    manifest: DataFrame,
+    base_uri: str,
+    output: str,
+    start: int = 0,
+    end: int | None = None,
+) -> ExtractionResult:
+    """The host extraction job over archive files: manifest lines ``start..end`` to an edge file.
+
+    The archives named by the slice are scanned once (one task per file) and
+    the host pairs and counters come out of that single pass; ``damaged``
+    lists files that ended in a damaged member (reading it scans again).
+    """
+    records, damaged = read_manifest_range(spark, manifest, start, end, base_uri)
+    result = crawl_host_links(records, output)
+    result.damaged = damaged
+    return result
+
+
 def slice_records(manifest: DataFrame, records: DataFrame, start: int = 0, end: int | None = None):
     """Records of the archives listed on manifest lines ``start..end``, and the missing paths."""
     selected = manifest_slice(manifest, start, end)
@@ -102,4 +125,4 @@ def missing_archive_paths(result: ExtractionResult) -> list[str]:
     return [r["path"] for r in result.missing.select("path").orderBy("path").collect()]
 
 
-__all__ = ["ExtractionResult", "counters_frame", "crawl_domain_links", "crawl_host_links", "missing_archive_paths", "slice_records"]
+__all__ = ["ExtractionResult", "counters_frame", "crawl_archive_host_links", "crawl_domain_links", "crawl_host_links", "missing_archive_paths", "slice_records"]
