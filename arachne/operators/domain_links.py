@@ -168,14 +168,21 @@ def _element_outcome(src: Column, domain: Column, element: Column, pos: Column,
 
 
 def _walked(pages: DataFrame, lenient: bool) -> DataFrame:
-    """Per page: the classified elements, and (strict) the stop position."""
+    """Per page: the classified elements ``_o`` and (strict) the stop position ``_stop``.
+
+    The stop position is computed in a second projection over the ``_o``
+    attribute, so the per-element classification runs once per page.
+    """
     src, domain = F.col("src"), F.col("domain")
     outcomes = F.transform(
         F.coalesce(F.col("links"), F.array().cast("array<struct<path:string,url:string>>")),
         lambda x, i: _element_outcome(src, domain, x, i.cast("long"), lenient),
     )
-    stop = first_position(F.transform(outcomes, lambda o: o["silent"] | o["error"]))
-    return pages.select("*", outcomes.alias("_o"), (F.lit(None).cast("int") if lenient else stop).alias("_stop"))
+    classified = pages.select("*", outcomes.alias("_o"))
+    if lenient:
+        return classified.withColumn("_stop", F.lit(None).cast("int"))
+    stop = first_position(F.transform(F.col("_o"), lambda o: o["silent"] | o["error"]))
+    return classified.withColumn("_stop", stop)
 
 
 def isolate_bad_records(records: DataFrame, domains: list[str]) -> DataFrame:
