@@ -39,10 +39,10 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from arachne.session import checkpoint_root, shuffle_partitions
+from arachne.session import checkpoint_root, observed, shuffle_partitions
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
@@ -247,18 +247,25 @@ def pagerank_converged(
     vertices = (
         e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
     )
-    delta = vertices.select("id", F.lit(reset).alias("delta")).checkpoint(eager=True)
-    changes = [delta]
+
+    def settle(frame: DataFrame, k: int) -> tuple[DataFrame, int]:
+        # One job per round: the checkpoint also counts the next frontier.
+        seen = Observation(f"frontier-{k}")
+        kept = frame.observe(seen, F.count_if(F.col("delta") > tol).alias("n")).checkpoint(eager=True)
+        return kept, observed(seen, ("n",))["n"]
+
     try:
-        for _ in range(max_iterations):
+        delta, active = settle(vertices.select("id", F.lit(reset).alias("delta")), 0)
+        changes = [delta]
+        k = 0
+        while active:
+            if k == max_iterations:
+                raise ConvergenceError(f"no convergence within {max_iterations} rounds at tolerance {tol}")
+            k += 1
             frontier = delta.where(F.col("delta") > tol)
-            if frontier.isEmpty():
-                break
             totals = layout.send(frontier.withColumnRenamed("id", "src"), "delta")
-            delta = totals.select("id", (F.lit(damping) * F.col("total")).alias("delta")).checkpoint(eager=True)
+            delta, active = settle(totals.select("id", (F.lit(damping) * F.col("total")).alias("delta")), k)
             changes.append(delta)
-        else:
-            raise ConvergenceError(f"no convergence within {max_iterations} rounds at tolerance {tol}")
         union = changes[0]
         for c in changes[1:]:
             union = union.union(c)
