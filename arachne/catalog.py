@@ -457,6 +457,11 @@ def domain_page_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_domain_pages(_records(spark, folder), _domains(spark, folder))
 
 
+def domain_page_ranks_converged(spark: SparkSession, folder: str) -> DataFrame:
+    """Converged PageRank within each domain's page graph: ``(domain, page, rank)``."""
+    return ranking.rank_domain_pages_converged(_records(spark, folder), _domains(spark, folder))
+
+
 def domain_edges_written(spark: SparkSession, folder: str) -> DataFrame:
     """Per-domain page edges written as folders and read back: ``(domain, line)``."""
     out = run_folder(spark, "domain-edges")

@@ -387,6 +387,12 @@ SELECT 'host' AS mode, records_in, exceptions FROM h
 UNION ALL
 SELECT 'page', records_in, records_in - (SELECT count(*) FROM pages) + (SELECT count(*) FROM w WHERE outcome = 'exception') FROM h"""
 
+DOMAIN_PAGE_FIXED_RANKS_SQL = f"""WITH r AS ({_fixed_pagerank(f"SELECT domain || chr(1) || src AS src, domain || chr(1) || dst AS dst FROM ({PAGE_GRAPH_SQL})")})
+SELECT split_part(id, chr(1), 1) AS domain, split_part(id, chr(1), 2) AS page, rank FROM r"""
+
+DOMAIN_PAGE_CONVERGED_RANKS_SQL = f"""WITH r AS ({_converged_pagerank(f"SELECT domain || chr(1) || src AS src, domain || chr(1) || dst AS dst FROM ({PAGE_GRAPH_SQL})")})
+SELECT split_part(id, chr(1), 1) AS domain, split_part(id, chr(1), 2) AS page, rank FROM r"""
+
 PAGE_EDGE_LINES_SQL = f"""WITH g AS ({PAGE_GRAPH_SQL})
 SELECT domain, src || chr(9) || dst AS line FROM g
 WHERE NOT regexp_matches(src, '[\\t\\r\\n]') AND NOT regexp_matches(dst, '[\\t\\r\\n]')"""

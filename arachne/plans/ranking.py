@@ -86,3 +86,18 @@ def rank_domain_pages(records: DataFrame, domains: list[str], iterations: int =
     )
     ranks = pagerank_fixed(edges, iterations=iterations, key="_v")
     return ranks.select(F.col("_v.domain").alias("domain"), F.col("_v.page").alias("page"), "rank")
+
+
+def rank_domain_pages_converged(records: DataFrame, domains: list[str], tol: float = 1e-4) -> DataFrame:
+    """Converged PageRank of each watched domain's own page graph: ``(domain, page, rank)``.
+
+    As :func:`rank_domain_pages`, one run for all domains with ``(domain,
+    page)`` vertex keys; every page at either end of a domain edge is ranked
+    and pages without in-links keep exactly 0.15.
+    """
+    edges = domain_page_graph(records, domains).select(
+        F.struct("domain", F.col("src").alias("page")).alias("src"),
+        F.struct("domain", F.col("dst").alias("page")).alias("dst"),
+    )
+    ranks = pagerank_converged(edges, tol=tol, key="_v")
+    return ranks.select(F.col("_v.domain").alias("domain"), F.col("_v.page").alias("page"), "rank")

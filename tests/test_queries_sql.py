@@ -70,6 +70,8 @@ CASES = [
     (catalog.domain_page_edges, sql.PAGE_GRAPH_SQL),
     (catalog.domain_page_edges_lenient, sql.PAGE_GRAPH_LENIENT_SQL),
     (catalog.domain_edges_written, sql.PAGE_EDGE_LINES_SQL),
+    (catalog.domain_page_ranks, sql.DOMAIN_PAGE_FIXED_RANKS_SQL),
+    (catalog.domain_page_ranks_converged, sql.DOMAIN_PAGE_CONVERGED_RANKS_SQL),
     (catalog.stream_host_link_counts, sql.STREAM_HOST_LINKS_SQL),
     (catalog.stream_archive_counters, sql.STREAM_COUNTERS_SQL),
     (catalog.stream_hourly_links, sql.HOURLY_LINKS_SQL),
@@ -85,3 +87,13 @@ def test_query_matches_sql(spark, fn, statement, tables):
     want = duck(folder).execute(statement).fetchall()
     ok, why = same_rows(got, want)
     assert ok, why
+
+
+def test_domain_page_ranks_on_the_larger_tables(spark):
+    """At sf0.1 some pages keep a fixed-round rank; compare those rows too."""
+    folder = os.path.join(data_root(), "sf0.1")
+    got = catalog.domain_page_ranks(spark, folder).collect()
+    want = duck(folder).execute(sql.DOMAIN_PAGE_FIXED_RANKS_SQL).fetchall()
+    assert len(want) > 0
+    ok, why = same_rows(got, want)
+    assert ok, why
