@@ -39,7 +39,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from arachne.session import checkpoint_root, observed, shuffle_partitions
@@ -94,29 +94,36 @@ def damped_ranks(totals: DataFrame, damping: float = DAMPING, key: str = "id") -
 
 
 class _Layout:
-    """Edges ``(src, bucket, dst, w)`` partitioned by source and persisted, plus the hub map.
+    """Edges ``(src, bucket, dst, w)`` partitioned by ``(src, bucket)`` and persisted, plus the hub map.
 
     ``hubs`` maps the hash of each source with more than ``edges /
     partitions`` edges to its number of buckets; it has at most
     ``partitions`` entries, so it is inlined into the plan as a literal map.
     Keying by hash works for any vertex type (ids, host names, structs); a
     source whose hash collides with a hub's is split the same way, which
-    changes nothing in the result.  Without hubs the edges stay in their
-    source partitioning and rounds join on the source alone.
+    changes nothing in the result.  Every other source has bucket 0.  Without
+    hubs the edges are partitioned by source alone and rounds join on the
+    source (a constant bucket would be folded away by the optimizer and
+    force a shuffle of the edges every round).
     """
 
-    def __init__(self, edges: DataFrame, hubs: dict, keys: list[str]):
+    def __init__(self, edges: DataFrame, hubs: dict, held: tuple[DataFrame, ...] = ()):
         self.edges = edges
         self.hubs = hubs
-        self.keys = keys
+        self.keys = ["src", "bucket"] if hubs else ["src"]
+        self.held = held
+
+    def _buckets(self) -> Column:
+        if not self.hubs:
+            return F.lit(1)
+        table = F.create_map(*[x for k, b in self.hubs.items() for x in (F.lit(k), F.lit(b))])
+        return F.coalesce(table[F.xxhash64("src")], F.lit(1))
 
     def spread(self, values: DataFrame, value: str) -> DataFrame:
-        """``(src, [bucket,] value)``: hub rows replicated once per bucket."""
+        """``(src, bucket, value)``: hub rows replicated once per bucket."""
         if not self.hubs:
             return values.select("src", value)
-        buckets = F.create_map(*[x for k, b in self.hubs.items() for x in (F.lit(k), F.lit(b))])
-        n = F.coalesce(buckets[F.xxhash64("src")], F.lit(1))
-        return values.select("src", F.explode(F.sequence(F.lit(0), n - 1)).alias("bucket"), value)
+        return values.select("src", F.explode(F.sequence(F.lit(0), self._buckets() - 1)).alias("bucket"), value)
 
     def send(self, values: DataFrame, value: str) -> DataFrame:
         """``sum(value * w)`` per target over the edges of the sources in ``values``."""
@@ -125,47 +132,51 @@ class _Layout:
 
     def release(self) -> None:
         self.edges.unpersist()
+        for df in self.held:
+            df.unpersist()
 
 
 def _layout(edges: DataFrame, n_parts: int, merge_parallel: bool) -> _Layout:
-    """Lay out ``(src, dst)`` edges for the rounds; one shuffle by source.
+    """Lay out ``(src, dst)`` edges for the rounds.
 
     With ``merge_parallel`` parallel edges become one edge of weight
     ``multiplicity / out_arcs``; otherwise duplicates are dropped and each
-    distinct edge weighs ``1 / distinct_targets``.  Deduplication and degrees
-    run inside the source partitions, so the edges cross the network once.
+    distinct edge weighs ``1 / distinct_targets``.
+
+    Every step is balanced even when one source holds a large share of the
+    edges: pairs are pre-aggregated on ``(src, dst)`` (map-side combined),
+    degrees on ``src`` (one partial row per source and partition), and the
+    degree join either broadcasts the degree table (Spark's size check) or
+    lets adaptive execution split a hub's oversized partition.  The final
+    layout hashes ``(src, bucket)``, with hubs spread over several buckets,
+    and is kept sorted on its join keys so that a sort-merge join in the rounds
+    sorts only the (vertex-sized) rank side.
     """
-    by_src = edges.select("src", "dst").repartition(n_parts, "src")
-    per_src = Window.partitionBy("src")
-    if merge_parallel:
-        pairs = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-        degs = pairs.select("src", "dst", "mult", F.sum("mult").over(per_src).alias("_deg"), F.count(F.lit(1)).over(per_src).alias("_rows"))
-        base = degs.select("src", "dst", (F.col("mult") / F.col("_deg")).alias("w"), "_rows")
-    else:
-        pairs = by_src.distinct()
-        degs = pairs.select("src", "dst", F.count(F.lit(1)).over(per_src).alias("_rows"))
-        base = degs.select("src", "dst", (F.lit(1.0) / F.col("_rows")).alias("w"), "_rows")
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    total = base.count()
+    pairs = edges.select("src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    degrees = pairs.groupBy("src").agg(F.sum("mult").alias("_arcs"), F.count(F.lit(1)).alias("_rows"))
+    degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
+    total = degrees.agg(F.sum("_rows")).first()[0] or 0
     share = max(1, math.ceil(total / n_parts))
     # At most n_parts sources can each hold more than total / n_parts edges.
-    heavy = base.where(F.col("_rows") > share).select(F.xxhash64("src").alias("h"), "_rows").distinct().collect()
+    heavy = degrees.where(F.col("_rows") > share).select(F.xxhash64("src").alias("h"), "_rows").collect()
     hubs = {}
     for r in heavy:
         hubs[r["h"]] = max(hubs.get(r["h"], 1), min(n_parts, math.ceil(r["_rows"] / share)))
-    if not hubs:
-        return _Layout(base.select("src", "dst", "w"), {}, ["src"])
-    buckets = F.create_map(*[x for k, b in hubs.items() for x in (F.lit(k), F.lit(b))])
-    n = buckets[F.xxhash64("src")]
-    bucket = F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), n)).cast("int")
+    weight = F.col("mult") / F.col("_arcs") if merge_parallel else F.lit(1.0) / F.col("_rows")
+    layout = _Layout(None, hubs)
+    n = layout._buckets()
+    bucket = F.when(n <= 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), n)).cast("int")
     laid = (
-        base.select("src", bucket.alias("bucket"), "dst", "w")
-        .repartition(n_parts, "src", "bucket")
+        pairs.join(degrees, "src")
+        .select("src", bucket.alias("bucket"), "dst", weight.alias("w"))
+        .repartition(n_parts, *layout.keys)
+        .sortWithinPartitions(*layout.keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    laid.count()
-    base.unpersist()
-    return _Layout(laid, hubs, ["src", "bucket"])
+    # The first round materializes the layout; the degree table stays cached until then.
+    layout.edges = laid
+    layout.held = (degrees,)
+    return layout
 
 
 # --------------------------------------------------------------------------- fixed rounds
