@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arachne.operators.host_links import host_link_occurrences, short_source_uri
+from arachne.functions.urls import cross_site, host_key, is_host_candidate
+from arachne.operators.host_links import short_source_uri, usable_source_uri
 from arachne.session import spread_input
 from arachne.operators.wat import (
     JSON_MIME,
+    before,
+    first_position,
     is_anchor,
     is_json_object,
     lacks_path_or_url,
@@ -143,6 +146,22 @@ def late_records(records: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     return joined.select("archive", "record_no", "fetch_time", late.alias("late"))
 
 
+def _record_host_pairs(url: F.Column, links: F.Column) -> F.Column:
+    """The distinct host pairs one record yields by the host-mode rules, as an array."""
+    src = host_key(url)
+    walked = before(links, first_position(F.transform(links, lacks_path_or_url)))
+    pairs = F.transform(
+        walked,
+        lambda link: F.struct(
+            src.alias("src"),
+            host_key(link["url"]).alias("dst"),
+            (is_anchor(link["path"], link["url"]) & is_host_candidate(link["url"])).alias("_anchor"),
+        ),
+    )
+    kept = F.filter(pairs, lambda p: p["_anchor"] & cross_site(p["src"], p["dst"]))
+    return F.array_distinct(F.transform(kept, lambda p: F.struct(p["src"].alias("src"), p["dst"].alias("dst"))))
+
+
 def archive_summary(records: DataFrame) -> DataFrame:
     """Per-archive health report.
 
@@ -150,6 +169,12 @@ def archive_summary(records: DataFrame) -> DataFrame:
     ``with_links``, ``anchors`` (anchor link rows), ``host_edges`` (distinct
     host pairs from the archive's rows alone), ``first_fetch``,
     ``last_fetch`` and ``late_records``.
+
+    Each payload is parsed once: a record carries its distinct host pairs as
+    an array and its counts on the first of its exploded rows, so one
+    aggregation on ``(archive, src, dst)`` (deduplicating pairs) and one on
+    ``archive`` give every column.  Late records come from a separate pass
+    over record numbers and fetch times only.
     """
     is_json = F.col("content_type") == JSON_MIME
     parsed = spread_input(records.select("archive", "fetch_time", "content_type", "payload")).select(
@@ -158,24 +183,43 @@ def archive_summary(records: DataFrame) -> DataFrame:
     j = F.col("_j")
     links = links_of(j)
     ok_json = F.col("_json") & is_json_object(j)
-    n_anchors = F.when(ok_json & links.isNotNull(), F.size(F.filter(links, lambda x: is_anchor(x["path"], x["url"])))).otherwise(0)
-    base = parsed.groupBy("archive").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("_json")).alias("json_records"),
-        F.count_if(F.col("_json") & ~is_json_object(j)).alias("bad_json"),
-        F.count_if(ok_json & links.isNotNull()).alias("with_links"),
-        F.sum(n_anchors).cast("long").alias("anchors"),
+    has_links = ok_json & links.isNotNull()
+    n_anchors = F.when(has_links, F.size(F.filter(links, lambda x: is_anchor(x["path"], x["url"])))).otherwise(0)
+    pairs = F.when(ok_json & usable_source_uri(target_uri(j)) & links.isNotNull(), _record_host_pairs(target_uri(j), links))
+    per_record = parsed.select(
+        "archive",
+        "fetch_time",
+        F.col("_json").cast("long").alias("_json"),
+        (F.col("_json") & ~is_json_object(j)).cast("long").alias("_bad"),
+        has_links.cast("long").alias("_links"),
+        n_anchors.cast("long").alias("_anchors"),
+        pairs.alias("_pairs"),
+    )
+    exploded = per_record.select(
+        "archive", "fetch_time", "_json", "_bad", "_links", "_anchors", F.posexplode_outer("_pairs").alias("_pos", "_p")
+    )
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+
+    def once(c: str) -> F.Column:
+        return F.sum(F.when(first, F.col(c)).otherwise(0))
+
+    by_pair = exploded.groupBy("archive", F.col("_p.src").alias("_src"), F.col("_p.dst").alias("_dst")).agg(
+        F.sum(first.cast("long")).alias("records"),
+        once("_json").alias("json_records"),
+        once("_bad").alias("bad_json"),
+        once("_links").alias("with_links"),
+        once("_anchors").alias("anchors"),
         F.min("fetch_time").alias("first_fetch"),
         F.max("fetch_time").alias("last_fetch"),
     )
-    edges = (
-        host_link_occurrences(records, keep=("archive",))
-        .distinct()
-        .groupBy("archive")
-        .agg(F.count(F.lit(1)).alias("host_edges"))
+    base = by_pair.groupBy("archive").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("records", "json_records", "bad_json", "with_links", "anchors")],
+        F.count("_src").alias("host_edges"),
+        F.min("first_fetch").alias("first_fetch"),
+        F.max("last_fetch").alias("last_fetch"),
     )
     late = late_records(records).groupBy("archive").agg(F.count_if("late").alias("late_records"))
-    out = base.join(edges, "archive", "left").join(late, "archive", "left")
+    out = base.join(late, "archive", "left")
     return out.select(
         "archive",
         "records",
@@ -183,7 +227,7 @@ def archive_summary(records: DataFrame) -> DataFrame:
         "bad_json",
         "with_links",
         "anchors",
-        F.coalesce(F.col("host_edges"), F.lit(0)).cast("long").alias("host_edges"),
+        F.col("host_edges").cast("long").alias("host_edges"),
         "first_fetch",
         "last_fetch",
         F.coalesce(F.col("late_records"), F.lit(0)).cast("long").alias("late_records"),
