@@ -221,32 +221,45 @@ def page_edges(records: DataFrame, domains: list[str], lenient: bool = False) ->
     return _edges_of_walk(_walked(pages, lenient=lenient), lenient)
 
 
-def observed_page_edges(records: DataFrame, domains: list[str], lenient: bool = False) -> tuple[DataFrame, Observation]:
-    """:func:`page_edges` plus the page-mode counters, gathered in the same pass.
-
-    ``records_in`` counts JSON records before the domain test; ``exceptions``
-    counts non-object payloads, selected pages whose URI is empty after the
-    cuts, and strict walks that end in a failing anchor.  Read them from the
-    observation once an action has run on the edges.
+def walked_records(records: DataFrame, domains: list[str], lenient: bool = False) -> DataFrame:
+    """Every JSON record with its page-mode walk and outcome flags, from one parse.
+
+    Columns: the record keys, ``is_object``, ``url``, ``domain`` (first
+    match, or null), ``src``, ``_o``/``_stop`` (the walk, empty unless the
+    page is selected and keyed), ``selected`` and ``exception`` (a
+    non-object payload, a selected page whose URI is empty after the cuts,
+    or, in strict mode, a walk ending at a failing anchor).
     """
-    seen = Observation("page-mode counters")
     parsed = parsed_records(records, keep=PAGE_KEEP)
     tagged = parsed.withColumn("domain", F.when(F.col("is_object") & F.col("url").isNotNull(), first_domain(F.col("url"), domains)))
-    selected_page = F.col("is_object") & F.col("domain").isNotNull()
-    keyed = tagged.withColumn("src", page_key(F.col("url")))
+    selected = F.col("is_object") & F.col("domain").isNotNull()
+    keyed = tagged.withColumn("src", page_key(F.col("url"))).withColumn("selected", selected)
     # Only selected pages with a key are walked; the others keep no links.
-    walkable = keyed.withColumn("links", F.when(selected_page & F.col("src").isNotNull(), F.col("links")))
+    walkable = keyed.withColumn("links", F.when(F.col("selected") & F.col("src").isNotNull(), F.col("links")))
     walked = _walked(walkable, lenient=lenient)
     failed_walk = (
         F.col("src").isNotNull()
         & F.col("_stop").isNotNull()
         & ~F.coalesce(F.get(F.col("_o"), F.col("_stop"))["silent"], F.lit(True))
     )
-    exception = ~F.col("is_object") | (selected_page & (page_uri_is_empty(F.col("url")) | (F.lit(not lenient) & failed_walk)))
-    counted = walked.observe(
-        seen, F.count(F.lit(1)).alias("records_in"), F.count_if(exception).alias("exceptions")
+    exception = ~F.col("is_object") | (
+        F.col("selected") & (page_uri_is_empty(F.col("url")) | (F.lit(not lenient) & failed_walk))
     )
-    usable = counted.where(selected_page & F.col("src").isNotNull())
+    return walked.withColumn("exception", exception)
+
+
+def observed_page_edges(records: DataFrame, domains: list[str], lenient: bool = False) -> tuple[DataFrame, Observation]:
+    """:func:`page_edges` plus the page-mode counters, gathered in the same pass.
+
+    ``records_in`` counts JSON records before the domain test; ``exceptions``
+    counts non-object payloads, selected pages whose URI is empty after the
+    cuts, and strict walks that end in a failing anchor.  Read them from the
+    observation once an action has run on the edges.
+    """
+    seen = Observation("page-mode counters")
+    walked = walked_records(records, domains, lenient=lenient)
+    counted = walked.observe(seen, F.count(F.lit(1)).alias("records_in"), F.count_if("exception").alias("exceptions"))
+    usable = counted.where(F.col("selected") & F.col("src").isNotNull())
     return _edges_of_walk(usable, lenient), seen
 
 
@@ -293,6 +306,7 @@ __all__ = [
     "navigable_links",
     "page_counters",
     "observed_page_edges",
+    "walked_records",
     "page_edges",
     "resolve_links",
     "resolve_parent_links",
