@@ -8,7 +8,7 @@ contains the tagged domain, cut at ``?``/``#``/``%``, stripped of one
 trailing ``/`` and dropped when equal to the key.  Each edge then goes to
 every watched domain its source contains.
 
-Strict mode reproduces the extractor's error handling: the walk over a page's
+Strict mode applies the page extractor's error handling: the walk over a page's
 links stops at the first element without a string path or url (silently)
 and at the first failing anchor (counted as an exception); edges found before
 the stop stand.  Lenient mode skips a bad element alone and resolves

@@ -116,7 +116,7 @@ def sorted_edges(edges: DataFrame) -> DataFrame:
     """Edges with ``seq``, their 1-based place in the byte order of ``src<TAB>dst``.
 
     Spark compares strings by their UTF-8 bytes, so ordering by the joined
-    text reproduces a byte-sorted single-reducer output, computed with a
+    text gives the order of one byte-sorted edge file, computed with a
     distributed sort.
     """
     keyed = edges.withColumn("_text", F.concat(F.col("src"), F.lit("\t"), F.col("dst")))

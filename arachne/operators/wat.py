@@ -153,7 +153,7 @@ def anchor_links(links: DataFrame) -> DataFrame:
 def lacks_path_or_url(element: Column) -> Column:
     """True for a link element without a string ``path`` or ``url``.
 
-    Reading such an element stops the extractor's walk over the page.
+    Reading such an element stops the walk over the page's links.
     """
     return element["path"].isNull() | element["url"].isNull()
 

@@ -6,8 +6,8 @@ reads the archives of a manifest slice, builds each watched domain's page
 graph and writes one folder per domain.  Both report what they could not
 write and the extraction counters.
 
-Outputs are written by all tasks in parallel (the original single-reducer
-bottleneck is not reproduced) and never overwrite an existing folder.
+Outputs are written by all tasks in parallel (no single writer) and never
+overwrite an existing folder.
 """
 
 from __future__ import annotations
