@@ -205,3 +205,13 @@ def test_name_ranks_fans_out_twice_named_ids(spark):
     index = spark.createDataFrame([(1, "x.test"), (1, "www.x.test"), (2, "y.test"), (3, "z.test")], "id long, url string")
     got = sorted((r["url"], r["rank"]) for r in pr.name_ranks(index, ranks).collect())
     assert got == [("www.x.test", 0.5), ("x.test", 0.5), ("y.test", 0.7)]
+
+
+def test_fixed_ranks_keep_their_total_when_no_mass_is_lost(spark):
+    rnd = random.Random(13)
+    n = 400
+    ring = [(i, (i + 1) % n) for i in range(n)]
+    extra = [(rnd.randrange(n), rnd.randrange(n)) for _ in range(3000)] + [(0, rnd.randrange(n)) for _ in range(2000)]
+    ranks = as_dict(pr.pagerank_fixed(edges_df(spark, ring + extra, "long"), iterations=7))
+    assert len(ranks) == n
+    assert sum(ranks.values()) == pytest.approx(float(n), rel=1e-9)
