@@ -61,11 +61,16 @@ def validate_wat_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(statuses(record_id, archive, record_no, status), quarantine)``.
 
     The quarantine holds the rows with status ``bad_json``, ``no_uri`` or
-    ``bad_link`` with all their columns.
+    ``bad_link`` with all their columns.  Both come from one parse: the
+    statuses are checkpointed together with the full rows of the quarantined
+    records only, so the checkpoint stays small while neither output parses
+    the payloads again.
     """
     classified = classify_records(records)
-    statuses = classified.select("record_id", "archive", "record_no", "status")
-    quarantine = classified.where(F.col("status").isin(*QUARANTINED))
+    held = F.when(F.col("status").isin(*QUARANTINED), F.struct(*[F.col(c) for c in records.columns]))
+    kept = classified.select("record_id", "archive", "record_no", "status", held.alias("_row")).checkpoint(eager=True)
+    statuses = kept.select("record_id", "archive", "record_no", "status")
+    quarantine = kept.where(F.col("_row").isNotNull()).select("_row.*", "status")
     return statuses, quarantine
 
 
