@@ -153,9 +153,9 @@ def _layout(edges: DataFrame, n_parts: int, merge_parallel: bool) -> _Layout:
     sorts only the (vertex-sized) rank side.
     """
     pairs = edges.select("src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    total = pairs.count()
     degrees = pairs.groupBy("src").agg(F.sum("mult").alias("_arcs"), F.count(F.lit(1)).alias("_rows"))
-    degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
-    total = degrees.agg(F.sum("_rows")).first()[0] or 0
     share = max(1, math.ceil(total / n_parts))
     # At most n_parts sources can each hold more than total / n_parts edges.
     heavy = degrees.where(F.col("_rows") > share).select(F.xxhash64("src").alias("h"), "_rows").collect()
@@ -173,9 +173,9 @@ def _layout(edges: DataFrame, n_parts: int, merge_parallel: bool) -> _Layout:
         .sortWithinPartitions(*layout.keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # The first round materializes the layout; the degree table stays cached until then.
+    # The first round materializes the layout; the pairs stay cached until then.
     layout.edges = laid
-    layout.held = (degrees,)
+    layout.held = (pairs,)
     return layout
 
 
