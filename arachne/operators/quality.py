@@ -20,18 +20,6 @@ from arachne.operators.wat import (
     target_uri,
 )
 
-RECORD_COLUMNS = (
-    "record_id",
-    "archive",
-    "record_no",
-    "warc_type",
-    "content_type",
-    "target_uri",
-    "fetch_time",
-    "content_length",
-    "payload",
-)
-
 QUARANTINED = ("bad_json", "no_uri", "bad_link")
 
 
