@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from arachne.llm.licenses import license_scan
 from arachne.llm.mixing import mixed_sizes
+from arachne.llm.near_duplicates import near_duplicates
 from arachne.llm.quality_rules import passes, rule_ledger
+from arachne.llm.repeated_bytes import without_repeated_bytes
+from arachne.llm.repeated_words import without_repeated_words
 from arachne.llm.token_counts import token_counts
 from arachne.tables import load
 
@@ -46,3 +49,18 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License labels of every document."""
     return license_scan(load(spark, folder, "documents")).withColumn("score", F.round("score", 6))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, and whether it represents it."""
+    return near_duplicates(load(spark, folder, "documents"))
+
+
+def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occurred earlier."""
+    return without_repeated_bytes(load(spark, folder, "documents")).drop("kept")
+
+
+def document_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 35-word passages that occur elsewhere."""
+    return without_repeated_words(load(spark, folder, "documents")).drop("kept")
