@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arachne.llm.contamination import contaminated
 from arachne.llm.licenses import license_scan
 from arachne.llm.mixing import mixed_sizes
 from arachne.llm.near_duplicates import near_duplicates
+from arachne.llm.personal_data import personal_data_digest
+from arachne.llm.quality_classifier import quality_scores
 from arachne.llm.quality_rules import passes, rule_ledger
 from arachne.llm.repeated_bytes import without_repeated_bytes
 from arachne.llm.repeated_words import without_repeated_words
@@ -64,3 +67,18 @@ def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 35-word passages that occur elsewhere."""
     return without_repeated_words(load(spark, folder, "documents")).drop("kept")
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in the documents, copied or edited."""
+    return contaminated(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality classifier's probability for every document."""
+    return quality_scores(load(spark, folder, "documents"), load(spark, folder, "labels"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_digest(load(spark, folder, "documents"))
