@@ -89,7 +89,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         F.size(F.array_distinct(word)).cast("long").alias("n_distinct_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size(word) > 2, F.sort_array(windows)).alias("_windows"),
+        # Through a generator, so that no filter on the results is moved below it and sorts once per element.
+        F.explode(F.array(F.when(F.size(word) > 2, F.sort_array(windows)))).alias("_windows"),
     )
     window = F.col("_windows")
     repeated = F.filter(window, lambda x, i: (x["h"] == F.get(window, i - 1)["h"]) | (x["h"] == F.get(window, i + 1)["h"]))
