@@ -179,7 +179,7 @@ def test_mix_meets_each_target(docs):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixed_sizes(docs.repartition(5)).collect()))
     words = Counter()
     for r in mix(docs).collect():
-        words[r.source] += len((r.text or "").split())
+        words[r.source] += len((r.text or "").encode().split())
     assert words == +taken
 
 
