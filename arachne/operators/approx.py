@@ -17,17 +17,16 @@ from arachne.operators.pagerank import DAMPING, pagerank_converged
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_linking_hosts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_linking_hosts(records: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct linking hosts per linked host: ``(dst, est_sources)``.
 
-    HyperLogLog++ sketches of the sources are built map-side over the link
+    HyperLogLog sketches of the sources are built map-side over the link
     occurrences, so the distinct ``(src, dst)`` pairs are never shuffled; a
-    hub target costs one sketch per partition.  ``rsd`` is the relative
-    standard deviation (0.01 keeps estimates within a few percent; small
-    counts are exact).
+    hub target costs one sketch per partition.  A sketch stays small while it
+    holds few sources and grows to ``2 ** precision`` registers at most.
     """
     occ = host_link_occurrences(records)
-    return occ.groupBy("dst").agg(F.approx_count_distinct("src", rsd).cast("double").alias("est_sources"))
+    return occ.groupBy("dst").agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", F.lit(precision))).cast("double").alias("est_sources"))
 
 
 def approx_in_degree_quantiles(

@@ -46,21 +46,11 @@ from arachne.operators.wat import (
     wat_pages,
 )
 
-# Upper bound on watch-list entries inlined into the plan.  Each page is
-# tested against every entry, so the list must stay a small dimension table.
-MAX_DOMAINS = 10_000
-
 PAGE_KEEP = ("record_id", "archive", "record_no")
 
 
 def watched_domains(watchlist: DataFrame, position: str = "position", domain: str = "domain") -> list[str]:
-    """The watch list's domains in match order, verbatim.
-
-    Raises when the list is larger than :data:`MAX_DOMAINS`.
-    """
-    n = watchlist.count()
-    if n > MAX_DOMAINS:
-        raise ValueError(f"watch list has {n} entries, more than the {MAX_DOMAINS} supported")
+    """The watch list's domains in match order, verbatim."""
     rows = watchlist.where(F.col(domain).isNotNull()).orderBy(position).select(domain).collect()
     return [r[0] for r in rows]
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from arachne.functions.urls import cross_site, host_key, is_host_candidate
 from arachne.operators.host_links import short_source_uri, usable_source_uri
-from arachne.session import spread_input
 from arachne.operators.wat import (
     JSON_MIME,
     before,
@@ -31,7 +30,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     string path or url) or ``ok``.  The payload is parsed only for JSON rows.
     """
     is_json = F.col("content_type") == JSON_MIME
-    withp = spread_input(records).select("*", parse_once(F.col("payload"), when=is_json).alias("_j"))
+    withp = records.select("*", parse_once(F.col("payload"), when=is_json).alias("_j"))
     j = F.col("_j")
     links = links_of(j)
     status = (
@@ -170,7 +169,7 @@ def archive_summary(records: DataFrame) -> DataFrame:
     over record numbers and fetch times only.
     """
     is_json = F.col("content_type") == JSON_MIME
-    parsed = spread_input(records.select("archive", "fetch_time", "content_type", "payload")).select(
+    parsed = records.select(
         "archive", "fetch_time", is_json.alias("_json"), parse_once(F.col("payload"), when=is_json).alias("_j")
     )
     j = F.col("_j")

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arachne.session import spread_input
 
 JSON_MIME = "application/json"
 ANCHOR_PATH = "A@/href"
@@ -109,7 +108,7 @@ def parsed_records(records: DataFrame, keep: tuple[str, ...] = ("record_id", "ar
     Non-object payloads are kept (``is_object`` false) so that counters can
     see them; :func:`wat_pages` drops them.
     """
-    rows = spread_input(json_records(records).select(*keep, "payload"))
+    rows = json_records(records).select(*keep, "payload")
     parsed = rows.select(*keep, parse_once(F.col("payload")).alias("_j"))
     return parsed.select(
         *keep,

@@ -151,8 +151,10 @@ def resume_domain_extraction(
     edges = spark.read.schema("src string, dst string").parquet(*parts) if parts else spark.createDataFrame([], "src string, dst string")
     routed = route_edges_to_domains(edges, domains)
     result = routed.select("domain", domain_label(F.col("domain")).alias("label"), "src", "dst").checkpoint(eager=True)
-    if not path_exists(spark, output):
-        write_edges_by_domain(result, output)
+    if not path_exists(spark, f"{output.rstrip('/')}/_SUCCESS"):
+        if set(list_children(spark, output) if path_exists(spark, output) else ()) - {"_temporary"}:
+            raise RuntimeError(f"{output} holds files but no complete result; give another output folder")
+        write_edges_by_domain(result, output, mode="append")
     counters = {
         "records_in": sum(e["records_in"] for e in entries),
         "exceptions": sum(e["exceptions"] for e in entries),
@@ -163,17 +165,23 @@ def resume_domain_extraction(
 # --------------------------------------------------------------------------- fixed-round PageRank
 
 
-def _round_folder(state: str, k: int) -> str:
-    return f"{state.rstrip('/')}/round={k:06d}"
+def _new_round_folder(state: str, k: int) -> str:
+    """A folder of its own for each attempt to save a round, so that a broken attempt is in nobody's way."""
+    return f"{state.rstrip('/')}/round={k:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def _saved_rounds(spark: SparkSession, state: str) -> dict[int, str]:
+    """The folder of each round that was saved completely."""
+    folders = {}
+    for name in sorted(list_children(spark, state)):
+        if name.startswith("round=") and path_exists(spark, f"{state.rstrip('/')}/{name}/_SUCCESS"):
+            folders[int(name.split("=", 1)[1].split("-")[0])] = f"{state.rstrip('/')}/{name}"
+    return folders
 
 
 def last_saved_round(spark: SparkSession, state: str) -> int | None:
     """The highest round whose ranks were saved completely, or ``None``."""
-    rounds = []
-    for name in list_children(spark, state):
-        if name.startswith("round=") and path_exists(spark, f"{state.rstrip('/')}/{name}/_SUCCESS"):
-            rounds.append(int(name.split("=", 1)[1]))
-    return max(rounds) if rounds else None
+    return max(_saved_rounds(spark, state), default=None)
 
 
 def resume_pagerank_fixed(
@@ -186,7 +194,7 @@ def resume_pagerank_fixed(
 ) -> DataFrame:
     """Fixed-round PageRank that saves the ranks after every round and resumes.
 
-    Round ``k``'s ranks are written to ``<state>/round=k``; a restarted run
+    Round ``k``'s ranks are written to a folder of their own under ``state``; a restarted run
     continues from the last complete round, so the result equals an
     uninterrupted run.  ``stop_after`` stops after that many rounds of this
     run (raising :class:`StopRequested`).  Returns ``(id, rank)``.
@@ -195,21 +203,21 @@ def resume_pagerank_fixed(
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     last = last_saved_round(spark, state)
     if last is None:
-        initial_ranks(e).write.parquet(_round_folder(state, 0))
+        initial_ranks(e).write.parquet(_new_round_folder(state, 0))
         last = 0
-    start = spark.read.parquet(_round_folder(state, last))
+    start = spark.read.parquet(_saved_rounds(spark, state)[last])
     if last >= iterations:
         return start
     done_here = [0]
 
     def save(k: int, ranks: DataFrame) -> None:
-        ranks.write.parquet(_round_folder(state, last + k))
+        ranks.write.parquet(_new_round_folder(state, last + k))
         done_here[0] += 1
         if stop_after is not None and done_here[0] >= stop_after and last + k < iterations:
             raise StopRequested(f"stopped after round {last + k}")
 
     pagerank_fixed(e, iterations=iterations - last, start=start, on_round=save)
-    return spark.read.parquet(_round_folder(state, iterations))
+    return spark.read.parquet(_saved_rounds(spark, state)[iterations])
 
 
 # --------------------------------------------------------------------------- incremental edge table
@@ -249,17 +257,9 @@ def read_edge_table(spark: SparkSession, table: str) -> DataFrame:
     return counts.groupBy("src", "dst").agg(F.sum("n_links").cast("long").alias("n_links"))
 
 
-def compact_edge_table(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Write the summed table as one new part under ``output`` and return it."""
-    current = read_edge_table(spark, table)
-    current.write.parquet(output)
-    return spark.read.parquet(output)
-
-
 __all__ = [
     "CommitLog",
     "StopRequested",
-    "compact_edge_table",
     "last_saved_round",
     "merge_slice_edges",
     "read_edge_table",

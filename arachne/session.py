@@ -46,21 +46,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def spread_input(df):
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
-
-    A small file with one row group is read by one task, which then parses
-    every payload alone.  Large inputs already arrive in many splits and are
-    returned unchanged, so no shuffle is added where the data is big.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def observed(seen, names: tuple[str, ...]) -> dict:
     """Values of an ``Observation`` after its action, with zeros when nothing was observed.
 

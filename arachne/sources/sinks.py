@@ -93,7 +93,7 @@ def write_edges(edges: DataFrame, folder: str, src: str = "src", dst: str = "dst
 
 
 def write_edges_by_domain(
-    edges: DataFrame, folder: str, domain: str = "domain", src: str = "src", dst: str = "dst"
+    edges: DataFrame, folder: str, domain: str = "domain", src: str = "src", dst: str = "dst", mode: str = "errorifexists"
 ) -> DataFrame:
     """Write one folder of ``src<TAB>dst`` lines per domain; returns the rows left out.
 
@@ -102,7 +102,7 @@ def write_edges_by_domain(
     is fine).  Each task writes the domains it holds, so one large domain does
     not funnel through one writer.
     """
-    edge_lines(edges, src, dst, keep=(domain,)).write.mode("errorifexists").partitionBy(domain).text(folder)
+    edge_lines(edges, src, dst, keep=(domain,)).write.mode(mode).partitionBy(domain).text(folder)
     return unwritable_edges(edges, src, dst)
 
 

@@ -218,23 +218,14 @@ def manifest_slice(manifest: DataFrame, start: int, end: int | None = None) -> D
     return sel.groupBy("path").agg(F.min("line_no").alias("line_no"))
 
 
-# Largest slice (in archive paths) sent to every task with the join; one path
-# is a short string, so this stays within a few megabytes.
-MAX_BROADCAST_PATHS = 100_000
-
-
 def records_in_slice(records: DataFrame, selected: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of the selected archives with their ``line_no``, and the paths without records.
 
     ``records`` is a record table with an ``archive`` column (the archive
-    path).  The slice's path list is broadcast when it holds at most
-    :data:`MAX_BROADCAST_PATHS` paths, so an archive holding a large share of
-    the records is never gathered into one join task; a larger slice falls
-    back to a shuffle join, where adaptive execution splits skewed archives.
+    path).  Spark broadcasts the slice's path list if its size allows, and else
+    adaptive execution splits skewed archives of the shuffle join.
     """
     paths = selected.withColumnRenamed("path", "archive")
-    if paths.count() <= MAX_BROADCAST_PATHS:
-        paths = F.broadcast(paths)
     chosen = records.join(paths, "archive")
     present = records.select(F.col("archive").alias("path")).distinct()
     missing = selected.join(present, "path", "left_anti")

@@ -4,10 +4,9 @@ Records arrive as Parquet files in a landing folder (any order, any split
 into files).  Every job:
 
 * removes repeated records with streaming deduplication on ``record_id``;
-  by default records may arrive arbitrarily late and still count, so this
-  state has no watermark and grows with the number of distinct records (use
-  the RocksDB state store provider for large crawls); ``max_lateness`` bounds
-  it with a watermark instead;
+  records may arrive arbitrarily late and still count, so this state has no
+  watermark and grows with the number of distinct records (use the RocksDB
+  state store provider for large crawls);
 * keeps its progress and state in a checkpoint folder, so a stopped query
   restarted with the same folder neither loses nor double-counts a record;
 * writes through an exactly-once sink: the file sink for append-only output,
@@ -43,19 +42,13 @@ def record_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def distinct_records(stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def distinct_records(stream: DataFrame) -> DataFrame:
     """Each ``record_id`` once, however many copies arrive.
 
-    By default every record counts however late it arrives, so the state
-    keeps every record id seen.  With ``max_lateness`` (for example
-    ``"2 days"``) the state is bounded by a watermark on ``fetch_time``:
-    copies within that window are still dropped, and records arriving later
-    than the watermark are left out, which trades exact late counts for
-    bounded state.
+    Every record counts however late it arrives, so the state keeps every
+    record id seen.
     """
-    if max_lateness is None:
-        return stream.dropDuplicates(["record_id"])
-    return stream.withWatermark("fetch_time", max_lateness).dropDuplicatesWithinWatermark(["record_id"])
+    return stream.dropDuplicates(["record_id"])
 
 
 def _run(writer, trigger: dict | None):
@@ -82,14 +75,13 @@ def stream_host_links(
     checkpoint: str,
     output: str,
     trigger: dict | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Running host link counts ``(src, dst, n_links)`` over the distinct records.
 
     Pairs follow the host-mode rules of the batch extractor; counts combine
     in the state store as batches arrive.
     """
-    occ = host_link_occurrences(distinct_records(record_stream(spark, source), max_lateness))
+    occ = host_link_occurrences(distinct_records(record_stream(spark, source)))
     counts = occ.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
     _, log = _run_updates(counts, checkpoint, output, trigger)
     return log.latest(spark, "src string, dst string, n_links long", ["src", "dst"])
@@ -101,13 +93,12 @@ def stream_crawl_counters(
     checkpoint: str,
     output: str,
     trigger: dict | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Running host-mode counters per archive: ``(archive, records_in, exceptions)``.
 
     Archives whose records are all non-JSON report zeros.
     """
-    recs = distinct_records(record_stream(spark, source), max_lateness)
+    recs = distinct_records(record_stream(spark, source))
     is_json = F.col("content_type") == JSON_MIME
     parsed = recs.select("archive", is_json.alias("_json"), parse_once(F.col("payload"), when=is_json).alias("_j"))
     j = F.col("_j")
@@ -126,7 +117,6 @@ def stream_hourly_anchor_links(
     checkpoint: str,
     output: str,
     trigger: dict | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Hourly link volume per crawled host: ``(window_start, host, pages, anchors)``.
 
@@ -134,7 +124,7 @@ def stream_hourly_anchor_links(
     JSON object with a link array; it lands in the UTC hour of its fetch time,
     however late it arrives (so window state is kept without a watermark).
     """
-    recs = distinct_records(record_stream(spark, source), max_lateness).where(
+    recs = distinct_records(record_stream(spark, source)).where(
         (F.col("content_type") == JSON_MIME) & F.col("target_uri").isNotNull()
     )
     parsed = recs.select("fetch_time", "target_uri", parse_once(F.col("payload")).alias("_j"))
@@ -159,7 +149,6 @@ def stream_domain_page_links(
     checkpoint: str,
     output: str,
     trigger: dict | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Per-domain page edges ``(domain, label, src, dst)``, each emitted once.
 
@@ -167,7 +156,7 @@ def stream_domain_page_links(
     deduplicated in the state store; the append-only file sink records each
     batch's files in its commit log, so a replayed batch is not written twice.
     """
-    edges = page_edges(distinct_records(record_stream(spark, source), max_lateness), domains)
+    edges = page_edges(distinct_records(record_stream(spark, source)), domains)
     arr = F.array(*[F.lit(d) for d in domains]).cast("array<string>")
     routed = edges.select(
         F.explode(F.array_distinct(F.filter(arr, lambda d: F.col("src").contains(d)))).alias("domain"), "src", "dst"

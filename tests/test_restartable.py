@@ -27,6 +27,7 @@ def test_pagerank_resumes_from_the_last_saved_round(spark, sf001, scratch):
     with pytest.raises(StopRequested):
         resume_pagerank_fixed(arcs, state, iterations=5, stop_after=2)
     assert last_saved_round(spark, state) == 2
+    os.makedirs(os.path.join(state, "round=000003-broken", "_temporary"))  # left by a run that was killed while it saved
     with pytest.raises(StopRequested):
         resume_pagerank_fixed(arcs, state, iterations=5, stop_after=1)
     assert last_saved_round(spark, state) == 3
@@ -47,6 +48,7 @@ def test_domain_extraction_resumes_without_loss_or_repeats(spark, sf001, scratch
     with pytest.raises(StopRequested):
         resume_domain_extraction(manifest, records, watchlist, state, out, archives_per_commit=1, stop_after=1)
     assert not os.path.exists(out)
+    os.makedirs(os.path.join(out, "_temporary", "0"))  # left by a run that was killed while it wrote
     rows, counters = resume_domain_extraction(manifest, records, watchlist, state, out, archives_per_commit=1)
     listed = [r.path for r in manifest.select("path").distinct().collect()]
     chosen = records.where(F.col("archive").isin(listed))
@@ -55,7 +57,7 @@ def test_domain_extraction_resumes_without_loss_or_repeats(spark, sf001, scratch
     assert ok, why
     expected = page_counters(chosen, domains).first()
     assert counters == {"records_in": expected.records_in, "exceptions": expected.exceptions}
-    assert os.path.isdir(out)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
 
 
 def test_merging_slices_counts_each_archive_once(spark, sf001, scratch):

@@ -84,14 +84,3 @@ def test_incremental_ranks_track_the_converged_ranks(spark, landing, scratch):
     assert got.keys() == exact.keys()
     for k, v in exact.items():
         assert got[k] == pytest.approx(v, rel=1e-3)
-
-
-def test_bounded_lateness_still_drops_copies(spark, landing, scratch):
-    records, archives, folder, drop = landing
-    drop(0, archives)
-    drop(1, archives)
-    got = jobs.stream_host_links(
-        spark, f"{folder}/*", os.path.join(scratch, "ck"), os.path.join(scratch, "out"), max_lateness="3650 days"
-    )
-    ok, why = same_rows(got.collect(), link_counts(dedupe_wat_records(records)).collect())
-    assert ok, why
