@@ -7,81 +7,72 @@ fields, so Jackson skips everything else (headers, titles, link texts) and
 no Python touches the rows.
 
 Malformed payloads (truncated JSON, or a top-level value that is not an
-object) are recognised through the parser's corrupt-record column.
+object) are recognised through the parser's corrupt-record column.  A value
+of another type than expected reads as missing and leaves its neighbours alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
 JSON_MIME = "application/json"
 ANCHOR_PATH = "A@/href"
 CORRUPT = "_corrupt_record"
 
-LINK_TYPE = T.StructType([T.StructField("path", T.StringType()), T.StructField("url", T.StringType())])
-
-WAT_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "Envelope",
-            T.StructType(
-                [
-                    T.StructField(
-                        "WARC-Header-Metadata",
-                        T.StructType([T.StructField("WARC-Target-URI", T.StringType())]),
-                    ),
-                    T.StructField(
-                        "Payload-Metadata",
-                        T.StructType(
-                            [
-                                T.StructField(
-                                    "HTTP-Response-Metadata",
-                                    T.StructType(
-                                        [
-                                            T.StructField(
-                                                "HTML-Metadata",
-                                                T.StructType([T.StructField("Links", T.ArrayType(LINK_TYPE))]),
-                                            )
-                                        ]
-                                    ),
-                                )
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+# The link array and its elements are read as variants: one element of another
+# type then costs only itself, and a number is not taken for text.
+WAT_SCHEMA = """struct<
+  Envelope: struct<
+    `WARC-Header-Metadata`: struct<`WARC-Target-URI`: variant>,
+    `Payload-Metadata`: struct<`HTTP-Response-Metadata`: struct<`HTML-Metadata`: struct<Links: array<variant>>>>
+  >,
+  _corrupt_record: string
+>"""
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def parse_payload(payload: Column) -> Column:
-    """The parsed envelope struct of a WAT JSON payload."""
-    return F.from_json(payload, WAT_SCHEMA, _PARSE_OPTIONS)
+def _string(value: Column) -> Column:
+    """The text of a variant that holds a string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when the payload parsed as a JSON object.
+def _page(parsed: Column) -> Column:
+    """``(is_object, url, links)`` of a parsed payload.
 
-    Truncated or non-object payloads fill the corrupt-record column and leave
-    ``Envelope`` null; a valid object whose fields have unexpected types keeps
-    its envelope (the mismatched field reads as missing).
+    The parser flags a payload that it cannot read as the schema says.  One
+    without an envelope is either damaged or an object whose envelope has
+    another type; only those are parsed again to tell.
     """
-    return parsed.isNotNull() & ~(parsed[CORRUPT].isNotNull() & parsed["Envelope"].isNull())
+    envelope = parsed["Envelope"]
+    links = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"]["Links"]
+    unread = parsed[CORRUPT].isNotNull() & envelope.isNull()
+    mistyped = F.coalesce(F.schema_of_variant(F.try_parse_json(parsed[CORRUPT])).startswith("OBJECT"), F.lit(False))
+
+    def link(element: Column) -> Column:
+        return F.struct(*[_string(F.try_variant_get(element, f"$.{name}", "variant")).alias(name) for name in ("path", "url")])
+
+    return F.struct(
+        F.when(parsed.isNull(), False).when(unread, mistyped).otherwise(True).alias("is_object"),
+        _string(envelope["WARC-Header-Metadata"]["WARC-Target-URI"]).alias("url"),
+        F.transform(links, link).alias("links"),
+    )
+
+
+def is_json_object(page: Column) -> Column:
+    """True when the payload is a JSON object, whatever the types of its fields."""
+    return page["is_object"]
 
 
-def target_uri(parsed: Column) -> Column:
-    return parsed["Envelope"]["WARC-Header-Metadata"]["WARC-Target-URI"]
+def target_uri(page: Column) -> Column:
+    """The target URI; null when missing or not a string."""
+    return page["url"]
 
 
-def links_of(parsed: Column) -> Column:
-    return parsed["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"]["Links"]
+def links_of(page: Column) -> Column:
+    """The links as ``(path, url)`` in order; a field that is not a string is null."""
+    return page["links"]
 
 
 def json_records(records: DataFrame) -> DataFrame:
@@ -90,16 +81,16 @@ def json_records(records: DataFrame) -> DataFrame:
 
 
 def parse_once(payload: Column, when: Column | None = None) -> Column:
-    """The parsed envelope as a generator, so the payload is parsed exactly once.
+    """``(is_object, url, links)`` of a payload as a generator, so it is parsed exactly once.
 
     Used as ``select(parse_once(...).alias("_j"))``.  A plain projection of
     ``from_json`` lets the optimizer substitute the expression into every
     filter pushed below it, parsing the same payload many times; the output
     of a generator is an attribute that filters cannot be pushed through.
-    With ``when``, rows failing the condition get a null envelope unparsed.
+    With ``when``, rows failing the condition stay unparsed and count as no object.
     """
-    parsed = parse_payload(payload) if when is None else F.when(when, parse_payload(payload))
-    return F.explode(F.array(parsed))
+    parsed = F.from_json(payload, WAT_SCHEMA, _PARSE_OPTIONS)
+    return F.explode(F.transform(F.array(parsed if when is None else F.when(when, parsed)), _page))
 
 
 def parsed_records(records: DataFrame, keep: tuple[str, ...] = ("record_id", "archive", "record_no")) -> DataFrame:

@@ -11,6 +11,7 @@ from arachne.operators.counters import crawl_counters
 from arachne.operators.domain_links import domain_page_graph, isolate_bad_records, page_counters
 from arachne.operators.host_links import host_counters, host_graph, link_counts
 from arachne.operators.quality import validate_wat_records
+from arachne.operators.wat import wat_pages
 
 SCHEMA = (
     "record_id string, archive string, record_no long, warc_type string, content_type string, "
@@ -222,6 +223,40 @@ def test_validation_statuses_and_quarantine(spark):
     assert set(quarantine.columns) >= {"payload", "status", "record_id"}
 
 
+MISTYPED = [
+    envelope(1234567890, [("A@/href", "http://b.org/")]),
+    envelope(HOST_PAGE, [("A@/href", "http://b.org/"), ("A@/href", 5), ("A@/href", "http://c.org/")]),
+    # A made-up link array with a bare number between two links.
+    envelope(HOST_PAGE, [("A@/href", "http://b.org/")]).replace("}]}", '}, 7, {"path": "A@/href", "url": "http://c.org/"}]}'),
+    '{"Envelope": "x"}',
+    '{"Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": "http://a.com/"}, "Payload-Metadata": 3}}',
+    "[1]",
+    '{"Envelope": {',
+]
+
+
+def test_pages_read_values_of_another_type_as_missing(spark):
+    got = {r.record_no: (r.url, r.links and [tuple(x) for x in r.links]) for r in wat_pages(records(spark, MISTYPED)).collect()}
+    b, c = ("A@/href", "http://b.org/"), ("A@/href", "http://c.org/")
+    assert got == {
+        1: (None, [b]),
+        2: (HOST_PAGE, [b, ("A@/href", None), c]),
+        3: (HOST_PAGE, [b, (None, None), c]),
+        4: (None, None),
+        5: ("http://a.com/", None),
+    }
+
+
+def test_mistyped_values_keep_earlier_edges_and_are_reported(spark):
+    recs = records(spark, MISTYPED)
+    assert [tuple(r) for r in link_counts(recs).collect()] == [("www.a.com", "b.org", 2)]
+    assert {r["mode"]: r["exceptions"] for r in crawl_counters(recs, ["a.com"]).collect()}["host"] == 2
+    statuses, _ = validate_wat_records(recs)
+    assert [r.status for r in statuses.orderBy("record_no").collect()] == [
+        "no_uri", "bad_link", "bad_link", "no_uri", "no_links", "bad_json", "bad_json",
+    ]
+
+
 def test_extraction_plans_have_no_python_udf(spark):
     df = records(spark, [envelope(PAGE, [("A@/href", "/z")])])
     for plan_df in (host_graph(df), domain_page_graph(df, ["a.com"])):
