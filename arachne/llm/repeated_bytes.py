@@ -1,4 +1,9 @@
-"""Removal of byte passages that already occurred earlier in the corpus."""
+"""Removal of byte passages that already occurred earlier in the corpus.
+
+Stretches of text that may repeat each other are brought together by Spark and indexed
+there by the runs of their Burrows-Wheeler transform, which stays small for text that
+mostly repeats.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arachne.llm.repeats import Windows, merged, repeated_runs
+from arachne.llm.run_index import later_places
 from arachne.llm.words import map_slices, mixed, texts, type_of
 
 #: Bytes in an anchor.
@@ -38,6 +44,7 @@ def byte_windows(size: int) -> Windows:
         grams=_grams,
         cut=lambda text, a, b: text[a:b],
         codes=lambda part: np.frombuffer(part, np.uint8),
+        repeats=later_places,
         first_too=False,
     )
 

@@ -1,4 +1,9 @@
-"""Removal of word passages that occur more than once anywhere in the corpus."""
+"""Removal of word passages that occur more than once anywhere in the corpus.
+
+Stretches of text that may repeat each other are brought together by Spark and compared
+there by level-wise doubling: runs of words that repeat at one length are extended to
+twice that length, until the window's length is reached or none is left.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,29 @@ from arachne.llm.repeats import Windows, merged, repeated_runs
 from arachne.llm.words import hashed, map_slices, texts, type_of, window_hashes
 
 
+def doubled(stretches: list[np.ndarray], size: int) -> list[np.ndarray]:
+    """For each stretch of word codes, where runs of ``size`` words start that occur twice or more in all of them."""
+    codes = np.concatenate(stretches)
+    lengths = [len(s) for s in stretches]
+    ends = np.cumsum(lengths)
+    room = np.repeat(ends, lengths) - np.arange(len(codes))
+    at = np.arange(len(codes))
+    label = np.unique(codes, return_inverse=True)[1]
+    have = 1
+    while have < size and len(at):
+        step = min(have, size - have)
+        at = at[room[at] >= have + step]
+        at = at[label[at + step] >= 0]
+        _, number, times = np.unique((label[at] << 32) | label[at + step], return_inverse=True, return_counts=True)
+        again = times[number] > 1
+        at, number = at[again], number[again]
+        label = np.full(len(codes), -1)
+        label[at] = number
+        have += step
+    bounds = np.searchsorted(at, np.append(0, ends))
+    return [at[a:b] - (end - length) for a, b, end, length in zip(bounds[:-1], bounds[1:], ends, lengths, strict=True)]
+
+
 def word_windows(size: int) -> Windows:
     """Windows of ``size`` consecutive words; all their occurrences count as repeated."""
     gram = max(1, size // 4 + 1)
@@ -22,6 +50,7 @@ def word_windows(size: int) -> Windows:
         grams=lambda words: window_hashes(hashed(words), gram),
         cut=lambda words, a, b: b" ".join(words[a:b]),
         codes=lambda part: hashed(part.split(b" ")),
+        repeats=doubled,
         first_too=True,
     )
 

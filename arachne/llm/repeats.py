@@ -5,9 +5,8 @@ names an anchor, its short run of items with the smallest hash, so equal
 windows name equal anchors, and neighbouring windows mostly share one.  Only anchors that
 occur more than once are followed up: the stretch of text whose windows name
 such an anchor is sent to where that anchor is compared.  There, equal stretches
-are settled at once, and the others are compared by level-wise doubling: runs
-that repeat at one length are extended to twice that length, until the window's
-length is reached or none is left.
+are settled at once, and the others are searched for windows in common, by a method
+that the kind of window names.
 
 Work is spread by anchor.  A passage copied into very many documents needs memory for its
 different surroundings only, not for its copies.
@@ -38,7 +37,9 @@ class Windows:
     """What a window is made of.
 
     ``grams`` gives a hash for each run of ``gram`` items of a text, ``cut`` the bytes of
-    items ``a`` to ``b``, and ``codes`` one number per item of such bytes.
+    items ``a`` to ``b``, and ``codes`` one number per item of such bytes.  ``repeats``
+    takes the codes of several stretches and the size, and gives for each
+    where windows start that repeat.
     """
 
     size: int
@@ -47,6 +48,7 @@ class Windows:
     grams: Callable[[object], np.ndarray]
     cut: Callable[[object, int, int], bytes]
     codes: Callable[[bytes], np.ndarray]
+    repeats: Callable[[list[np.ndarray], int], list[np.ndarray]]
     #: Whether a first occurrence counts as repeated too.
     first_too: bool
 
@@ -69,42 +71,6 @@ def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return grams[place[first]].view(np.int64), first, np.append(first[1:], len(place))
 
 
-def doubled(codes: np.ndarray, room: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the runs of ``size`` codes that occur twice or more, and a number for each distinct run.
-
-    ``room`` says how many codes follow from each place on within its own stretch.
-    """
-    at = np.arange(len(codes))
-    label = np.unique(codes, return_inverse=True)[1]
-    have = 1
-    while have < size and len(at):
-        step = min(have, size - have)
-        at = at[room[at] >= have + step]
-        at = at[label[at + step] >= 0]
-        _, number, times = np.unique((label[at] << 32) | label[at + step], return_inverse=True, return_counts=True)
-        again = times[number] > 1
-        at, number = at[again], number[again]
-        label = np.full(len(codes), -1)
-        label[at] = number
-        have += step
-    return at, label[at]
-
-
-def _repeats_in(kind: Windows, parts: list[bytes]) -> list[np.ndarray]:
-    """For each part, in order, the windows that repeat (without their first occurrence, unless it counts)."""
-    codes = [kind.codes(p) for p in parts]
-    ends = np.cumsum([len(c) for c in codes])
-    flat = np.concatenate(codes)
-    at, number = doubled(flat, np.repeat(ends, [len(c) for c in codes]) - np.arange(len(flat)), kind.size)
-    if not kind.first_too:
-        later = np.ones(len(at), bool)
-        later[np.unique(number, return_index=True)[1]] = False
-        at = at[later]
-    part = np.searchsorted(ends, at, side="right")
-    bounds = np.searchsorted(part, np.arange(len(parts) + 1))
-    return [at[bounds[i] : bounds[i + 1]] - (ends[i] - len(codes[i])) for i in range(len(parts))]
-
-
 def _runs(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Maximal stretches covered by windows from sorted ``starts``."""
     if not len(starts):
@@ -137,7 +103,7 @@ def _compare(kind: Windows):
         def settle() -> None:
             nonlocal size
             if open_parts:
-                for (first, _), starts in zip(open_parts, _repeats_in(kind, [p for _, p in open_parts]), strict=True):
+                for (first, _), starts in zip(open_parts, kind.repeats([kind.codes(p) for _, p in open_parts], kind.size), strict=True):
                     found.extend((first[0], first[1], first[2] + a, first[2] + b) for a, b in _runs(starts, kind.size))
             open_parts.clear()
             size = 0

@@ -26,6 +26,7 @@ from arachne.llm.quality_classifier import quality_scores
 from arachne.llm.quality_rules import POLICIES, ablation, passes, rule_ledger
 from arachne.llm.repeated_bytes import without_repeated_bytes
 from arachne.llm.repeated_words import without_repeated_words
+from arachne.llm.run_index import later_places
 from arachne.llm.token_counts import token_counts
 
 SCHEMA = "doc_id long, text string, source string, size long, runs string"
@@ -98,6 +99,22 @@ def test_repeated_words_match_brute_force(docs):
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(w), len(gone), sha256(kept).hexdigest())
 
 
+def test_run_index_finds_what_started_earlier():
+    draw = random.Random(5)
+    for _ in range(600):
+        letters, size = draw.choice([1, 2, 3, 256]), draw.choice([1, 2, 3, 5, 9, 20])
+        parts = [bytes(draw.randrange(letters) for _ in range(draw.randint(0, 40))) for _ in range(draw.randint(1, 6))]
+        parts += draw.choice([[], [parts[0], parts[0][1:] + b"x"]])
+        seen, want = set(), []
+        for part in parts:
+            want.append([])
+            for i in range(len(part) - size + 1):
+                if part[i : i + size] in seen:
+                    want[-1].append(i)
+                seen.add(part[i : i + size])
+        assert [p.tolist() for p in later_places([np.frombuffer(p, np.uint8) for p in parts], size)] == want
+
+
 def test_repeated_bytes_match_brute_force(docs):
     seen, want = set(), {}
     for i, t in TEXTS:
