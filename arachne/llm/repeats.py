@@ -4,7 +4,8 @@ A window is a fixed number of consecutive items (bytes or words).  Each window
 names an anchor, its short run of items with the smallest hash, so equal
 windows name equal anchors, and neighbouring windows mostly share one.  Only anchors that
 occur more than once are followed up: the stretch of text whose windows name
-such an anchor is sent to where that anchor is compared.  There, equal stretches
+such an anchor is sent to where that anchor is compared: as a hash where the
+anchor's stretches are all equal, and as text where they differ.  There, equal stretches
 are settled at once, and the others are searched for windows in common, by a method
 that the kind of window names.
 
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from arachne.llm.words import map_slices, texts, type_of
+from arachne.llm.words import map_slices, mixed, texts, type_of
 
 #: Items compared at once, unless a single anchor has more.
 TOGETHER = 1_000_000
 
 _PLACE = np.uint64(30)
 _PLACES = np.uint64((1 << 30) - 1)
+_ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ class Windows:
     first_too: bool
 
 
-def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and end (exclusive) of each run of windows that share an anchor."""
+def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first window, end (exclusive) and content hash of each run of windows that share an anchor."""
     grams = kind.grams(items)
     width = kind.size - kind.gram + 1
     least = ((grams >> _PLACE) << _PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -65,10 +67,18 @@ def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         have += step
     if not len(least):
         none = np.empty(0, np.int64)
-        return none, none, none
+        return none, none, none, none
     place = (least & _PLACES).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
-    return grams[place[first]].view(np.int64), first, np.append(first[1:], len(place))
+    end = np.append(first[1:], len(place))
+    # All windows of a stretch hold the anchor, so its first and last one cover it.
+    windows, have = grams, kind.gram
+    while have < kind.size:
+        step = min(have, kind.size - have)
+        windows = mixed(windows[:-step] * _ODD + windows[step:])
+        have += step
+    content = mixed(mixed(windows[first] * _ODD + windows[end - 1]) + (end - first).astype(np.uint64))
+    return grams[place[first]].view(np.int64), first, end, content.view(np.int64)
 
 
 def _runs(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -141,32 +151,40 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
 
     def anchors():
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-            each = [stretches(kind, kind.split(t))[:2] for t in texts(batch)]
-            owner = pa.array(np.repeat(np.arange(len(each)), [len(a) for a, _ in each]))
-            hashes, starts = (np.concatenate([np.empty(0, np.int64), *(x[k] for x in each)]) for k in (0, 1))
-            return pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("doc_id").take(owner), pa.array(starts, pa.int32())], ["anchor", "doc_id", "start"])
+            each = [stretches(kind, kind.split(t)) for t in texts(batch)]
+            owner = pa.array(np.repeat(np.arange(len(each)), [len(x[0]) for x in each]))
+            hashes, starts, contents = (np.concatenate([np.empty(0, np.int64), *(x[k] for x in each)]) for k in (0, 1, 3))
+            columns = [pa.array(hashes), batch.column("doc_id").take(owner), pa.array(starts, pa.int32()), pa.array(contents)]
+            return pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "content"])
 
         return rows
 
     def parts():
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             made = []
-            for doc, text, marked in zip(batch.column("doc_id").to_pylist(), texts(batch), batch.column("marked").to_pylist(), strict=True):
+            marks = (batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal"))
+            for text, doc, equal, unequal in zip(texts(batch), *marks, strict=True):
                 items, copy = kind.split(text), np.uint64(xxh3_64_intdigest(text)).view(np.int64)
-                hashes, first, end = stretches(kind, items)
-                for i in np.flatnonzero(np.isin(first, marked)).tolist():
+                hashes, first, end, content = stretches(kind, items)
+                differ = np.isin(first, unequal)
+                for i in np.flatnonzero(differ | np.isin(first, equal)).tolist():
                     a, b = int(first[i]), int(end[i]) + kind.size - 1
-                    made.append((int(hashes[i]), doc, int(copy), a, b - a, kind.cut(items, a, b)))
+                    part = kind.cut(items, a, b) if differ[i] else content[i].tobytes()
+                    made.append((int(hashes[i]), doc, int(copy), a, b - a, part))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], t) for k, t in enumerate(types)], ["anchor", "doc_id", "copy", "start", "length", "part"])
 
         return rows
 
-    every = map_slices(docs, anchors, f"anchor long, doc_id {doc_id}, start int")
-    again = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    marks = every.join(again, "anchor").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("start").alias("marked"))
+    every = map_slices(docs, anchors, f"anchor long, doc_id {doc_id}, start int, content long")
+    counted = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
+    again = counted.where("n > 1").select("anchor", "alike")
+    marks = every.select("anchor", "doc_id", "start").join(again, "anchor").groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_set(F.when(F.col("alike"), F.col("start"))).alias("equal"),
+        F.collect_set(F.when(~F.col("alike"), F.col("start"))).alias("unequal"),
+    )
     same = F.col("doc_id").eqNullSafe(F.col("_doc"))
-    followed = docs.join(marks, same).select("doc_id", "text", "marked")
+    followed = docs.join(marks, same).select("doc_id", "text", "equal", "unequal")
     sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary")
     found = sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare(kind), "doc_id long, copy long, start long, end long")
     runs = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("copy", "start", "end")).alias("runs"))
