@@ -9,8 +9,8 @@ anchor's stretches are all equal, and as text where they differ.  There, equal s
 are settled at once, and the others are searched for windows in common, by a method
 that the kind of window names.
 
-Work is spread by anchor.  A passage copied into very many documents needs memory for its
-different surroundings only, not for its copies.
+Work is spread by anchor.  Equal stretches are merged before they are sent, so a
+passage copied into very many documents sends its different surroundings, not its copies.
 """
 
 from __future__ import annotations
@@ -119,8 +119,11 @@ def _compare(kind: Windows):
             size = 0
 
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("anchor", "doc_id", "copy", "start", "length", "part")]
-            for key, doc, copy, start, length, part in zip(*columns, strict=True):
+            columns = [batch.column(c).to_pylist() for c in ("anchor", "doc_id", "copy", "start", "length", "part", "again")]
+            for key, doc, copy, start, length, part, again in zip(*columns, strict=True):
+                if part is None:  # equal to an earlier stretch, as its sender saw
+                    found.append((doc, copy, start, start + length))
+                    continue
                 if key != anchor:
                     close()
                     anchor, seen = key, {}
@@ -128,7 +131,7 @@ def _compare(kind: Windows):
                         settle()
                 first = seen.setdefault(part, [doc, copy, start, length, None])
                 if first[4] is None:
-                    first[4] = False
+                    first[4] = again
                 elif kind.first_too or (doc, start) != (first[0], first[2]):
                     first[4] = True
                     found.append((doc, copy, start, start + length))
@@ -148,6 +151,7 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
     for the case that several rows share a ``doc_id``.  Null if there are none.
     """
     doc_id = type_of(docs, "doc_id")
+    names = ["anchor", "doc_id", "copy", "start", "length", "part", "again"]
 
     def anchors():
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -161,32 +165,41 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
 
     def parts():
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-            made = []
-            marks = (batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal"))
-            for text, doc, equal, unequal in zip(texts(batch), *marks, strict=True):
+            made: list[list] = []
+            heads: dict[tuple, list] = {}  # the first of equal stretches; it alone is sent with its content
+            docs = zip(texts(batch), *(batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal")), strict=True)
+            for text, doc, equal, unequal in sorted(docs, key=lambda row: (row[1] is not None, row[1] or 0)):
                 items, copy = kind.split(text), np.uint64(xxh3_64_intdigest(text)).view(np.int64)
                 hashes, first, end, content = stretches(kind, items)
                 differ = np.isin(first, unequal)
                 for i in np.flatnonzero(differ | np.isin(first, equal)).tolist():
                     a, b = int(first[i]), int(end[i]) + kind.size - 1
-                    part = kind.cut(items, a, b) if differ[i] else content[i].tobytes()
-                    made.append((int(hashes[i]), doc, int(copy), a, b - a, part))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], t) for k, t in enumerate(types)], ["anchor", "doc_id", "copy", "start", "length", "part"])
+                    row = [int(hashes[i]), doc, int(copy), a, b - a, None, False]
+                    head = heads.setdefault((row[0], int(content[i])), row)
+                    if head is row or (head[1], head[3]) == (doc, a):
+                        row[5] = kind.cut(items, a, b) if differ[i] else content[i].tobytes()
+                    else:
+                        head[6] = True
+                    made.append(row)
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_())
+            return pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], t) for k, t in enumerate(types)], names)
 
         return rows
 
     every = map_slices(docs, anchors, f"anchor long, doc_id {doc_id}, start int, content long")
     counted = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
-    again = counted.where("n > 1").select("anchor", "alike")
-    marks = every.select("anchor", "doc_id", "start").join(again, "anchor").groupBy(F.col("doc_id").alias("_doc")).agg(
+    # Joined by a key of its own: both sides are then shuffled for the join, and adaptive execution can split a frequent anchor.
+    key = F.bitwise_not("anchor").alias("key")
+    again = counted.where("n > 1").select(key, "alike")
+    marks = every.select(key, "doc_id", "start").join(again, "key").groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_set(F.when(F.col("alike"), F.col("start"))).alias("equal"),
         F.collect_set(F.when(~F.col("alike"), F.col("start"))).alias("unequal"),
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc"))
     followed = docs.join(marks, same).select("doc_id", "text", "equal", "unequal")
-    sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary")
-    found = sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare(kind), "doc_id long, copy long, start long, end long")
+    sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary, again boolean")
+    place = F.when(F.col("part").isNull(), F.hash("doc_id", "start").cast("long")).otherwise(F.col("anchor"))
+    found = sent.repartition(place).sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare(kind), "doc_id long, copy long, start long, end long")
     runs = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("copy", "start", "end")).alias("runs"))
     return docs.join(runs, same, "left").select("doc_id", "text", "runs")
 
