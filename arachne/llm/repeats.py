@@ -121,7 +121,7 @@ def _compare(kind: Windows):
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("anchor", "doc_id", "copy", "start", "length", "part", "again")]
             for key, doc, copy, start, length, part, again in zip(*columns, strict=True):
-                if part is None:  # equal to an earlier stretch, as its sender saw
+                if part is None:  # its sender saw equal stretches before it
                     found.append((doc, copy, start, start + length))
                     continue
                 if key != anchor:
@@ -172,6 +172,7 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
                 items, copy = kind.split(text), np.uint64(xxh3_64_intdigest(text)).view(np.int64)
                 hashes, first, end, content = stretches(kind, items)
                 differ = np.isin(first, unequal)
+                settled = None  # the latest run of stretches known to repeat
                 for i in np.flatnonzero(differ | np.isin(first, equal)).tolist():
                     a, b = int(first[i]), int(end[i]) + kind.size - 1
                     row = [int(hashes[i]), doc, int(copy), a, b - a, None, False]
@@ -180,6 +181,10 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
                         row[5] = kind.cut(items, a, b) if differ[i] else content[i].tobytes()
                     else:
                         head[6] = True
+                        if settled and a <= settled[3] + settled[4]:
+                            settled[4] = b - settled[3]
+                            continue
+                        settled = row
                     made.append(row)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_())
             return pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], t) for k, t in enumerate(types)], names)
@@ -198,7 +203,7 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_doc"))
     followed = docs.join(marks, same).select("doc_id", "text", "equal", "unequal")
     sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary, again boolean")
-    place = F.when(F.col("part").isNull(), F.hash("doc_id", "start").cast("long")).otherwise(F.col("anchor"))
+    place = F.when(F.col("part").isNull(), F.hash("doc_id", "copy").cast("long")).otherwise(F.col("anchor"))
     found = sent.repartition(place).sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare(kind), "doc_id long, copy long, start long, end long")
     runs = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("copy", "start", "end")).alias("runs"))
     return docs.join(runs, same, "left").select("doc_id", "text", "runs")
