@@ -1,6 +1,6 @@
 """Benchmark items inside training documents, copied or edited.
 
-Runs of three words that few benchmark items share are seeds.  Spark joins them to the
+All runs of three words of the benchmark items are seeds, however many items share them.  Spark joins them to the
 same runs in all documents, and a document that meets an item in enough seeds
 is aligned with it word by word (Smith-Waterman), which tolerates replaced,
 added and missing words.  Only documents with seeds are fetched again for that.
@@ -18,8 +18,6 @@ from arachne.llm.words import hashed, lists, map_slices, texts, type_of, window_
 
 #: Words in a seed.
 SEED = 3
-#: A seed that more items share says little about any of them.
-RARE = 5
 #: Different seeds that a document and an item must share, unless the item has fewer.
 SHARED = 3
 #: Seeds up to this number (12 bytes each, and one row's overhead) are broadcast; more are joined by shuffle.
@@ -73,13 +71,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
     item_runs = map_slices(items, _runs(["item_id"]), f"item_id {type_of(items, 'item_id')}, runs array<long>")
     seeds = item_runs.select("item_id", F.explode("runs").alias("run")).distinct()
-    rare = seeds.join(seeds.groupBy("run").count().where(F.col("count") <= RARE), "run").select("run", "item_id")
-    needed = rare.groupBy("item_id").agg(F.least(F.count("*"), F.lit(SHARED)).alias("needed"))
-    if rare.count() <= BROADCAST:
-        rare = F.broadcast(rare)
+    needed = seeds.groupBy("item_id").agg(F.least(F.count("*"), F.lit(SHARED)).alias("needed"))
+    if seeds.count() <= BROADCAST:
+        seeds = F.broadcast(seeds)
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     doc_runs = map_slices(known, _runs(["doc_id"]), f"doc_id {type_of(docs, 'doc_id')}, runs array<long>")
-    met = doc_runs.select("doc_id", F.explode("runs").alias("run")).join(rare, "run").distinct()
+    met = doc_runs.select("doc_id", F.explode("runs").alias("run")).join(seeds, "run").distinct()
     pairs = met.groupBy("doc_id", "item_id").agg(F.count("*").alias("n")).join(needed, "item_id").where("n >= needed")
     texts_of = items.withColumnRenamed("text", "item")
     tested = pairs.join(texts_of, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item")).alias("items"))

@@ -222,6 +222,14 @@ def test_contamination_finds_copies_and_edits(docs, benchmark, spark):
     assert got[6, 1] == 1.0 > got[50, 1]
 
 
+def test_contamination_finds_items_that_share_their_words(spark):
+    question, frame = prose(20), prose(16)
+    items = [(i, question) for i in range(7)] + [(i, f"{frame} {WORDS[i]}") for i in range(10, 17)]
+    rows = [(1, f"{prose(30)} {question} {prose(30)}"), (2, f"{prose(30)} {frame} {WORDS[12]} {prose(30)}")]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, i) for i in range(7)} | {(2, i) for i in range(10, 17)}
+
+
 def test_patterns_match_their_definition():
     def plain(text):
         out = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
