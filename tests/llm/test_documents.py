@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arachne.llm.components import components
-from arachne.llm.contamination import contaminated
+from arachne.llm.contamination import aligned, contaminated, plain_words
 from arachne.llm.licenses import license_scan
 from arachne.llm.mixing import mix, mixed_sizes
 from arachne.llm.near_duplicates import near_duplicates
@@ -28,6 +28,7 @@ from arachne.llm.repeated_bytes import without_repeated_bytes
 from arachne.llm.repeated_words import without_repeated_words
 from arachne.llm.run_index import later_places
 from arachne.llm.token_counts import token_counts
+from arachne.llm.words import hashed
 
 SCHEMA = "doc_id long, text string, source string, size long, runs string"
 random.seed(11)
@@ -230,6 +231,25 @@ def test_contamination_finds_items_that_share_their_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, i) for i in range(7)} | {(2, i) for i in range(10, 17)}
 
 
+def test_contamination_finds_every_edit_that_scores(spark):
+    items, rows = {}, {}
+    for n in (15, 24, 37, 60):
+        for every in (2, 3, 4, 5):
+            k = len(items)
+            words = prose(n).split(" ")
+            items[k] = " ".join(words)
+            replaced = [f"new{i}" if i % every == 0 else w for i, w in enumerate(words, 1)]
+            added = [x for i, w in enumerate(words, 1) for x in ([w, f"new{i}"] if i % every == 0 else [w])]
+            missing = [w for i, w in enumerate(words, 1) if i % every]
+            for kind, edit in enumerate((replaced, added, missing)):
+                rows[3 * k + kind] = f"{prose(40)} {' '.join(edit)} {prose(40)}"
+    coded = {i: hashed(plain_words(t.encode())) for i, t in items.items()}
+    want = {(d, i) for d, t in rows.items() for i, item in coded.items() if aligned(item, hashed(plain_words(t.encode())))[0] >= 0.5}
+    assert len(want) > 35
+    found = contaminated(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
 def test_patterns_match_their_definition():
     def plain(text):
         out = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
