@@ -11,6 +11,8 @@ that the kind of window names.
 
 Work is spread by anchor.  Equal stretches are merged before they are sent, so a
 passage copied into very many documents sends its different surroundings, not its copies.
+An anchor with very many stretches that differ, such as a short footer's, is not compared in one place: each
+of its windows is sent as a hash to a place of its own.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from arachne.llm.words import map_slices, mixed, texts, type_of
 
 #: Items compared at once, unless a single anchor has more.
 TOGETHER = 1_000_000
+#: Anchors with more stretches than this, not all equal, are compared window by window.
+MANY = 10_000
 
 _PLACE = np.uint64(30)
 _PLACES = np.uint64((1 << 30) - 1)
@@ -55,8 +59,8 @@ class Windows:
     first_too: bool
 
 
-def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window, end (exclusive) and content hash of each run of windows that share an anchor."""
+def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first window, end (exclusive) and content hash of each run of windows that share an anchor; last, each window's hash."""
     grams = kind.grams(items)
     width = kind.size - kind.gram + 1
     least = ((grams >> _PLACE) << _PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -67,7 +71,7 @@ def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         have += step
     if not len(least):
         none = np.empty(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     place = (least & _PLACES).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
     end = np.append(first[1:], len(place))
@@ -78,7 +82,7 @@ def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         windows = mixed(windows[:-step] * _ODD + windows[step:])
         have += step
     content = mixed(mixed(windows[first] * _ODD + windows[end - 1]) + (end - first).astype(np.uint64))
-    return grams[place[first]].view(np.int64), first, end, content.view(np.int64)
+    return grams[place[first]].view(np.int64), first, end, content.view(np.int64), windows.view(np.int64)
 
 
 def _runs(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -167,11 +171,20 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             made: list[list] = []
             heads: dict[tuple, list] = {}  # the first of equal stretches; it alone is sent with its content
-            docs = zip(texts(batch), *(batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal")), strict=True)
-            for text, doc, equal, unequal in sorted(docs, key=lambda row: (row[1] is not None, row[1] or 0)):
+            docs = zip(texts(batch), *(batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal", "many")), strict=True)
+            for text, doc, equal, unequal, many in sorted(docs, key=lambda row: (row[1] is not None, row[1] or 0)):
                 items, copy = kind.split(text), np.uint64(xxh3_64_intdigest(text)).view(np.int64)
-                hashes, first, end, content = stretches(kind, items)
+                hashes, first, end, content, windows = stretches(kind, items)
                 differ = np.isin(first, unequal)
+                if many:
+                    # Each window is a stretch of its own, whose copies are all equal.
+                    alone = np.flatnonzero(np.repeat(np.isin(first, many), end - first))
+                    used = differ | np.isin(first, equal)
+                    order = np.argsort(np.concatenate([first[used], alone]))
+                    hashes, content = (np.concatenate([x[used], windows[alone]])[order] for x in (hashes, content))
+                    differ = np.concatenate([differ[used], np.zeros(len(alone), bool)])[order]
+                    first, end = np.concatenate([first[used], alone])[order], np.concatenate([end[used], alone + 1])[order]
+                    equal = first
                 settled = None  # the latest run of stretches known to repeat
                 for i in np.flatnonzero(differ | np.isin(first, equal)).tolist():
                     a, b = int(first[i]), int(end[i]) + kind.size - 1
@@ -193,15 +206,15 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
 
     every = map_slices(docs, anchors, f"anchor long, doc_id {doc_id}, start int, content long")
     counted = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
+    path = F.when(F.col("alike"), "equal").when(F.col("n") > MANY, "many").otherwise("unequal").alias("path")
     # Joined by a key of its own: both sides are then shuffled for the join, and adaptive execution can split a frequent anchor.
     key = F.bitwise_not("anchor").alias("key")
-    again = counted.where("n > 1").select(key, "alike")
+    again = counted.where("n > 1").select(key, path)
     marks = every.select(key, "doc_id", "start").join(again, "key").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set(F.when(F.col("alike"), F.col("start"))).alias("equal"),
-        F.collect_set(F.when(~F.col("alike"), F.col("start"))).alias("unequal"),
+        *(F.collect_set(F.when(F.col("path") == name, F.col("start"))).alias(name) for name in ("equal", "unequal", "many"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc"))
-    followed = docs.join(marks, same).select("doc_id", "text", "equal", "unequal")
+    followed = docs.join(marks, same).select("doc_id", "text", "equal", "unequal", "many")
     sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary, again boolean")
     place = F.when(F.col("part").isNull(), F.hash("doc_id", "copy").cast("long")).otherwise(F.col("anchor"))
     found = sent.repartition(place).sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare(kind), "doc_id long, copy long, start long, end long")

@@ -9,12 +9,14 @@ import os
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arachne.llm import repeats
 from arachne.llm.components import components
 from arachne.llm.contamination import aligned, contaminated, plain_words
 from arachne.llm.licenses import license_scan
@@ -24,7 +26,7 @@ from arachne.llm.personal_data import masked, personal_data_digest
 from arachne.llm.personal_patterns import base_spans
 from arachne.llm.quality_classifier import quality_scores
 from arachne.llm.quality_rules import POLICIES, ablation, passes, rule_ledger
-from arachne.llm.repeated_bytes import without_repeated_bytes
+from arachne.llm.repeated_bytes import byte_windows, without_repeated_bytes
 from arachne.llm.repeated_words import without_repeated_words
 from arachne.llm.run_index import later_places
 from arachne.llm.token_counts import token_counts
@@ -90,7 +92,13 @@ def benchmark(spark):
     return spark.createDataFrame([(1, PASSAGE), (2, prose(40)), (3, None), (4, "two words")], "item_id long, text string")
 
 
-def test_repeated_words_match_brute_force(docs):
+@pytest.fixture(params=[1, repeats.MANY])
+def many(request, monkeypatch):
+    """Stretches from which on an anchor's windows are compared one by one."""
+    monkeypatch.setattr(repeats, "MANY", request.param)
+
+
+def test_repeated_words_match_brute_force(docs, many):
     words = {i: (t or "").encode().split() for i, t in TEXTS}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
     for row in without_repeated_words(docs).collect():
@@ -116,7 +124,18 @@ def test_run_index_finds_what_started_earlier():
         assert [p.tolist() for p in later_places([np.frombuffer(p, np.uint8) for p in parts], size)] == want
 
 
-def test_repeated_bytes_match_brute_force(docs):
+def test_no_task_gathers_the_surroundings_of_a_frequent_footer(spark, monkeypatch):
+    def gathered(parts, size):
+        raise AssertionError(f"{len(parts)} stretches in one place")
+
+    monkeypatch.setattr(repeats, "MANY", 1)
+    footer = "all rights reserved by the people who wrote this page " * 2
+    rows = [(i, f"{prose(40)}{chr(33 + i)}{footer[:60]}{chr(33 + i)}{prose(40)}") for i in range(50)]
+    runs = repeats.repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), replace(byte_windows(100), repeats=gathered))
+    assert [r.runs for r in runs.collect()] == [None] * 50
+
+
+def test_repeated_bytes_match_brute_force(docs, many):
     seen, want = set(), {}
     for i, t in TEXTS:
         raw = (t or "").encode()
