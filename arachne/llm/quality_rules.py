@@ -106,7 +106,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         100 * F.col("n_dup_lines") > 40 * F.col("n_lines"),
         100 * F.col("n_capitals") > 35 * F.col("word_chars"),
         100 * F.col("n_shouts") > 10 * n,
-        (100 * F.col("n_distinct_words") < 20 * n) & (n < 2000),
+        # A vocabulary grows about as the square root of a text: from 2,000 words on, a fifth of them would be too much to ask.
+        (100 * F.col("n_distinct_words") < 20 * n) & (F.col("n_distinct_words") * F.col("n_distinct_words") < 80 * n),
     )
     bits = sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(fails)), F.lit(0))
     return measured.withColumn("failed", bits.cast("int"))
