@@ -52,14 +52,13 @@ def lessons(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     out = []
     for a, b in _regions(text):
         part = text[a : max(b, a + WINDOW)]
-        for version in {part, _COUNTRY.sub("", part)}:
-            tags = np.zeros(len(version), int)
-            shift = "" if version == part else "+1 "
-            for start, kind, end in base_spans(version) if not shift else []:
-                tags[start:end] = kind + 1
-            for m in _SHAPES[3].finditer(version) if shift else []:
-                tags[m.start() : m.end()] = 4 if len(re.sub("[^0-9]", "", m[0])) == 10 else 0
-            x = classes(version)
+        every, labels, national = classes(part), np.zeros(len(part), int), np.ones(len(part), bool)
+        for start, kind, end in base_spans(part):
+            labels[start:end] = kind + 1
+            if KINDS[kind] == "phone":
+                national[start : _COUNTRY.match(part, start).end()] = False
+        for version in [slice(None)] if national.all() else [slice(None), national]:
+            x, tags = every[version], labels[version]
             for at in range(0, max(1, len(x) - WINDOW // 2), WINDOW // 2):
                 gap = max(0, at + WINDOW - len(x))
                 out.append((np.pad(x[at : at + WINDOW], (0, gap), constant_values=CLASSES - 1), np.pad(tags[at : at + WINDOW], (0, gap))))
