@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from arachne.functions.urls import domain_label, host_key
 from arachne.operators.domain_links import page_edges
 from arachne.operators.host_links import host_link_occurrences, short_source_uri
-from arachne.operators.wat import JSON_MIME, is_anchor, is_json_object, links_of, parse_once
+from arachne.operators.wat import JSON_MIME, is_anchor, is_json_object, links_of, parse_once, target_uri
 from arachne.streaming.sinks import BatchLog
 
 RECORD_SCHEMA = (
@@ -102,7 +102,7 @@ def stream_crawl_counters(
     is_json = F.col("content_type") == JSON_MIME
     parsed = recs.select("archive", is_json.alias("_json"), parse_once(F.col("payload"), when=is_json).alias("_j"))
     j = F.col("_j")
-    uri = j["Envelope"]["WARC-Header-Metadata"]["WARC-Target-URI"]
+    uri = target_uri(j)
     bad = F.col("_json") & (~is_json_object(j) | short_source_uri(uri))
     counts = parsed.groupBy("archive").agg(
         F.count_if(F.col("_json")).alias("records_in"), F.count_if(F.coalesce(bad, F.lit(False))).alias("exceptions")
