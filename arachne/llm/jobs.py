@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from arachne.llm.contamination import contaminated
 from arachne.llm.licenses import license_scan
+from arachne.llm.manifest import audited_manifest
 from arachne.llm.mixing import mixed_sizes
 from arachne.llm.near_duplicates import near_duplicates
+from arachne.llm.page_text import page_texts
 from arachne.llm.personal_data import personal_data_digest
 from arachne.llm.quality_classifier import quality_scores
 from arachne.llm.quality_rules import passes, rule_ledger
 from arachne.llm.repeated_bytes import without_repeated_bytes
 from arachne.llm.repeated_words import without_repeated_words
+from arachne.llm.token_alignment import token_alignment
 from arachne.llm.token_counts import token_counts
 from arachne.tables import load
 
@@ -82,3 +85,21 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_digest(load(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash, proof and trial of the proof for every document, under one root for the whole table."""
+    return audited_manifest(load(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(load(spark, folder, "pages"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies in ``$TOKENIZER_DIR`` line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found, _pairs = token_alignment(load(spark, folder, "documents"), *files)
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", written.alias("groups_sha256"))
