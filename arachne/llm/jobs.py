@@ -100,6 +100,6 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies in ``$TOKENIZER_DIR`` line up in every document."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    found, _pairs = token_alignment(load(spark, folder, "documents"), *files)
-    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", written.alias("groups_sha256"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found, _pairs = token_alignment(load(spark, folder, "documents"), *files, groups=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -226,7 +226,7 @@ def _returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield sums()
 
 
-def token_alignment(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[DataFrame, DataFrame]:
+def token_alignment(docs: DataFrame, byte_file: str, piece_file: str, groups: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """How a byte-level BPE file (side A) and a sentencepiece model (side B) cut ``docs(doc_id, text)``.
 
     The first result has a row for each document: ``doc_id``, its tokens ``n_a`` and ``n_b``,
@@ -234,7 +234,8 @@ def token_alignment(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[D
     overlap), ``n_best`` (links whose pair is the most frequent one of its A id), ``count_sum`` (over
     links, the documents that hold the pair) and ``groups`` (ids as ``a1,a2|b1;a3|b2``).  The second has
     ``a``, ``b``, ``n_docs``, ``n_links`` and ``is_best`` for each pair of ids: the table that translates one vocabulary
-    into the other.
+    into the other.  Written groups take several times the space of the texts; ``groups`` may name
+    what to keep of them instead, such as their hash.
 
     Texts are read with a space before them, and special tokens' strings as plain text.  A null or
     empty text, and one that a side does not reproduce byte for byte, has no tokens.  Repeated rows count as
@@ -249,8 +250,11 @@ def token_alignment(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[D
     columns = f"row long, doc_id {type_of(docs, 'doc_id')}, n_a long, n_b long, n_groups long, n_links long, groups binary, block long, a int, b int, plane int, at binary, bits binary"
     shape = spark.createDataFrame([], columns)
     out = run_folder(spark, "token-alignment")
-    docs.select("doc_id", "text").mapInArrow(_encoded(byte_spec, piece_model, shape.toArrow().schema), columns).write.parquet(out)
-    stored = spark.read.schema(columns).parquet(out)
+    encoded = docs.select("doc_id", "text").mapInArrow(_encoded(byte_spec, piece_model, shape.toArrow().schema), columns)
+    if groups is not None:
+        encoded = encoded.withColumn("groups", F.when(F.col("row").isNotNull(), groups))
+    encoded.write.parquet(out)
+    stored = spark.read.schema(encoded.schema).parquet(out)
     bitmaps = stored.where(F.col("row").isNull())
     held = F.bitmap_count("bits")
     counts = bitmaps.groupBy("a", "b").agg(
