@@ -29,6 +29,7 @@ from arachne.operators.domain_links import (
     selected_anchor_links,
     watched_domains,
 )
+from arachne.operators.depths import page_click_depths
 from arachne.operators.host_links import (
     cross_site_links,
     host_graph,
@@ -36,12 +37,13 @@ from arachne.operators.host_links import (
     link_counts,
     sorted_edges,
 )
+from arachne.operators.recrawls import recrawl_link_changes
 from arachne.operators.wat import anchor_links, json_records, page_links, wat_pages
 from arachne.plans import extraction, numbering, ranking, restartable
 from arachne.session import run_folder
 from arachne.sources.edge_lists import drop_malformed_lines, parse_edge_list, read_lines
 from arachne.sources.sinks import read_edges_by_domain, write_edges, write_edges_by_domain
-from arachne.sources.wat_archives import manifest_slice, records_in_slice
+from arachne.sources.wat_archives import damages, manifest_slice, records_in_slice, scan_stored_archives
 from arachne.streaming import incremental, jobs
 from arachne.tables import load
 
@@ -211,7 +213,7 @@ def edge_list_written_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct edge-list pairs written as ``src<TAB>dst`` and read back: ``(line)``."""
     out = run_folder(spark, "edge-list-lines")
     pairs = _edge_list(spark, folder).select("src", "dst").distinct()
-    write_edges(pairs, out)
+    write_edges(pairs, out).write.parquet(f"{out}-rejected")
     return read_lines(spark, out).select("line")
 
 
@@ -328,16 +330,47 @@ def records_host_ranks_converged(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_ranked_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl to ranks: host graph and ranks written, ``(host, rank, position)`` returned."""
-    result = ranking.rank_crawl(_records(spark, folder), run_folder(spark, "crawl-ranks"))
+    out = run_folder(spark, "crawl-ranks")
+    result = ranking.rank_crawl(_records(spark, folder), out)
+    result.top.write.parquet(f"{out}/top")
     return result.ranks
 
 
 def records_host_links_written(spark: SparkSession, folder: str) -> DataFrame:
     """The host extraction job: pairs written as ``src<TAB>dst``, all pairs returned."""
-    result = extraction.crawl_host_links(_records(spark, folder), run_folder(spark, "host-links"))
+    out = run_folder(spark, "host-links")
+    result = extraction.crawl_host_links(_records(spark, folder), out)
+    result.write_reports(f"{out}-reports")
     return result.edges
 
 
+def records_page_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Converged PageRank of all pages of the crawl, highest first: ``(page, rank)``."""
+    return ranking.rank_crawl_pages(_records(spark, folder))
+
+
+def records_recrawl_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links gained or lost since a page's previous capture: ``(url, href, change, previous_fetch, last_fetch)``."""
+    return recrawl_link_changes(_records(spark, folder))
+
+
+# --------------------------------------------------------------------------- archive files
+
+
+def archive_files_domain_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The extraction job on the stored archive files: per-domain folders and reports written, rows returned."""
+    out = run_folder(spark, "archive-domain-links")
+    tables = (load(spark, folder, name) for name in ("wat_manifest", "wat_archive_files", "domain_watchlist"))
+    result = extraction.crawl_archive_domain_links(*tables, out)
+    result.write_reports(f"{out}-reports")
+    return result.edges
+
+
+def archive_files_damages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive files that end early: ``(archive, records_read, error)``."""
+    return damages(scan_stored_archives(load(spark, folder, "wat_archive_files")))
+
+
 # --------------------------------------------------------------------------- manifest
 
 
@@ -349,18 +382,21 @@ def manifest_archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_range_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archives on manifest lines 1..2: ``(line_no, record_id, archive, record_no)``."""
     selected = manifest_slice(load(spark, folder, "wat_manifest"), 1, 2)
-    chosen, _missing = records_in_slice(_records(spark, folder), selected)
+    chosen, missing = records_in_slice(_records(spark, folder), selected)
+    missing.write.parquet(run_folder(spark, "archives-without-records"))
     return chosen.select("line_no", "record_id", "archive", "record_no")
 
 
 def manifest_domain_links(spark: SparkSession, folder: str) -> DataFrame:
     """The extraction job over the whole manifest: per-domain folders written, rows returned."""
+    out = run_folder(spark, "domain-links")
     result = extraction.crawl_domain_links(
         load(spark, folder, "wat_manifest"),
         _records(spark, folder),
         load(spark, folder, "domain_watchlist"),
-        run_folder(spark, "domain-links"),
+        out,
     )
+    result.write_reports(f"{out}-reports")
     return result.edges
 
 
@@ -462,11 +498,16 @@ def domain_page_ranks_converged(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_domain_pages_converged(_records(spark, folder), _domains(spark, folder))
 
 
+def domain_click_depths(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks from a home page to every page of each watched domain: ``(domain, page, depth)``."""
+    return page_click_depths(_records(spark, folder), _domains(spark, folder))
+
+
 def domain_edges_written(spark: SparkSession, folder: str) -> DataFrame:
     """Per-domain page edges written as folders and read back: ``(domain, line)``."""
     out = run_folder(spark, "domain-edges")
     edges = domain_page_graph(_records(spark, folder), _domains(spark, folder)).checkpoint(eager=True)
-    write_edges_by_domain(edges, out)
+    write_edges_by_domain(edges, out).write.parquet(f"{out}-rejected")
     return read_edges_by_domain(spark, out)
 
 

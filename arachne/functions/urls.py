@@ -144,8 +144,9 @@ def resolve_link(src: Column, href: Column, lenient: bool = False) -> Column:
        :func:`resolve_parent`;
     6. otherwise ``href`` unchanged.
 
-    Returns ``struct(link string, status string)``; ``link`` is null unless
-    ``status`` is ``ok``.
+    Returns ``struct(link string, status string, as_is boolean)``; ``link`` is
+    null unless ``status`` is ``ok``, and ``as_is`` tells that no rule but the
+    last one applied, so the link may not name a host.
     """
     absolute = href.rlike(r"^(https?:)?//")
     stripped = F.regexp_replace(href, r"^(https?:)?//", "")
@@ -182,7 +183,8 @@ def resolve_link(src: Column, href: Column, lenient: bool = False) -> Column:
         .when(parent, climbed["status"])
         .otherwise(F.lit(OK))
     )
-    return F.struct(link.alias("link"), status.alias("status"))
+    as_is = ~(absolute | skipped | root_relative | sibling | (parent & _ends_with_page_extension(src)))
+    return F.struct(link.alias("link"), status.alias("status"), as_is.alias("as_is"))
 
 
 def is_host_candidate(href: Column) -> Column:

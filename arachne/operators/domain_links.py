@@ -211,16 +211,19 @@ def page_edges(records: DataFrame, domains: list[str], lenient: bool = False) ->
     return _edges_of_walk(_walked(pages, lenient=lenient), lenient)
 
 
-def walked_records(records: DataFrame, domains: list[str], lenient: bool = False) -> DataFrame:
+def walked_records(
+    records: DataFrame, domains: list[str], lenient: bool = False, keep: tuple[str, ...] = PAGE_KEEP, besides: Column | None = None
+) -> DataFrame:
     """Every JSON record with its page-mode walk and outcome flags, from one parse.
 
     Columns: the record keys, ``is_object``, ``url``, ``domain`` (first
     match, or null), ``src``, ``_o``/``_stop`` (the walk, empty unless the
     page is selected and keyed), ``selected`` and ``exception`` (a
     non-object payload, a selected page whose URI is empty after the cuts,
-    or, in strict mode, a walk ending at a failing anchor).
+    or, in strict mode, a walk ending at a failing anchor).  ``keep`` and
+    ``besides`` are those of :func:`arachne.operators.wat.parsed_records`.
     """
-    parsed = parsed_records(records, keep=PAGE_KEEP)
+    parsed = parsed_records(records, keep=keep, besides=besides)
     tagged = parsed.withColumn("domain", F.when(F.col("is_object") & F.col("url").isNotNull(), first_domain(F.col("url"), domains)))
     selected = F.col("is_object") & F.col("domain").isNotNull()
     keyed = tagged.withColumn("src", page_key(F.col("url"))).withColumn("selected", selected)
@@ -253,6 +256,25 @@ def observed_page_edges(records: DataFrame, domains: list[str], lenient: bool =
     return _edges_of_walk(usable, lenient), seen
 
 
+def scanned_page_edges(scan: DataFrame, domains: list[str], lenient: bool = False) -> tuple[DataFrame, Observation]:
+    """Distinct page edges and the damage of an archive scan, from one pass over it.
+
+    ``scan`` is the result of an archive scan, whose rows with ``damaged`` set report
+    damaged files.  Returns ``(src, dst, damage)``: ``damage`` is null for an edge, and
+    ``(archive, records_read, error)`` in the rows that report a file.  The
+    observation holds the counters of :func:`observed_page_edges`.
+    """
+    seen = Observation("page-mode counters")
+    reports = F.col("damaged").isNotNull()
+    walked = walked_records(scan, domains, lenient, keep=(*PAGE_KEEP, "damaged"), besides=reports)
+    counted = walked.observe(seen, F.count_if(~reports).alias("records_in"), F.count_if(~reports & F.col("exception")).alias("exceptions"))
+    kept = F.col("_o") if lenient else before(F.col("_o"), F.col("_stop"))
+    targets = F.when(F.col("selected") & F.col("src").isNotNull(), kept)
+    damage = F.when(reports, F.struct("archive", F.col("record_no").alias("records_read"), F.col("damaged").alias("error")))
+    rows = counted.select("src", damage.alias("damage"), F.explode_outer(targets).alias("_e"))
+    return rows.select("src", F.col("_e.dst").alias("dst"), "damage").where("dst is not null or damage is not null").distinct(), seen
+
+
 def _edges_of_walk(walked: DataFrame, lenient: bool) -> DataFrame:
     kept = F.col("_o") if lenient else before(F.col("_o"), F.col("_stop"))
     # explode_outer: an inner explode would let the optimizer copy the walk into an inferred filter.
@@ -270,6 +292,22 @@ def domain_page_graph(records: DataFrame, domains: list[str], lenient: bool = Fa
     return routed.select("domain", domain_label(F.col("domain")).alias("label"), "src", "dst")
 
 
+def crawl_page_links(records: DataFrame) -> DataFrame:
+    """Distinct page-to-page edges ``(src, dst)`` of a whole crawl, across all sites.
+
+    Every page with a key takes part.  Its anchors are resolved as inside watched domains,
+    a page without a path standing for the folder below its host.  Links that are
+    dropped, fail or do not name a host are skipped alone, as are links to the page itself.
+    """
+    pages = wat_pages(records, keep=()).where(F.col("url").isNotNull())
+    keyed = pages.select(page_key(F.col("url")).alias("src"), "links").where(F.col("src").isNotNull())
+    anchors = page_links(keyed, keep=("src",)).where(is_anchor(F.col("path"), F.col("href")))
+    base = F.when(F.instr("src", "/") > 0, F.col("src")).otherwise(F.concat("src", F.lit("/")))
+    resolved = anchors.select("src", resolve_link(base, F.col("href")).alias("_r")).where((F.col("_r.status") == OK) & ~F.col("_r.as_is"))
+    edges = resolved.select("src", link_key(F.col("_r.link")).alias("dst"))
+    return edges.where((F.col("dst") != "") & (F.col("dst") != F.col("src"))).distinct()
+
+
 def page_counters(records: DataFrame, domains: list[str]) -> DataFrame:
     """Page-mode counters: ``records_in`` (JSON records, before the domain test) and ``exceptions``.
 
@@ -288,6 +326,7 @@ def page_counters(records: DataFrame, domains: list[str]) -> DataFrame:
 
 __all__ = [
     "DROPPED",
+    "crawl_page_links",
     "domain_labels",
     "domain_page_graph",
     "drop_self_links",
@@ -296,6 +335,7 @@ __all__ = [
     "navigable_links",
     "page_counters",
     "observed_page_edges",
+    "scanned_page_edges",
     "walked_records",
     "page_edges",
     "resolve_links",

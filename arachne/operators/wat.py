@@ -93,14 +93,18 @@ def parse_once(payload: Column, when: Column | None = None) -> Column:
     return F.explode(F.transform(F.array(parsed if when is None else F.when(when, parsed)), _page))
 
 
-def parsed_records(records: DataFrame, keep: tuple[str, ...] = ("record_id", "archive", "record_no")) -> DataFrame:
+def parsed_records(records: DataFrame, keep: tuple[str, ...] = ("record_id", "archive", "record_no"), besides: Column | None = None) -> DataFrame:
     """JSON records with ``is_object``, ``url`` and ``links`` parsed from the payload.
 
     Non-object payloads are kept (``is_object`` false) so that counters can
-    see them; :func:`wat_pages` drops them.
+    see them; :func:`wat_pages` drops them.  Rows for which ``besides`` is true
+    are kept too, unparsed, whatever they are.
     """
-    rows = json_records(records).select(*keep, "payload")
-    parsed = rows.select(*keep, parse_once(F.col("payload")).alias("_j"))
+    if besides is None:
+        rows, when = json_records(records), None
+    else:
+        rows, when = records.where(besides | (F.col("content_type") == JSON_MIME)), ~besides
+    parsed = rows.select(*keep, parse_once(F.col("payload"), when=when).alias("_j"))
     return parsed.select(
         *keep,
         is_json_object(F.col("_j")).alias("is_object"),

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.functions.urls import domain_label
-from arachne.operators.domain_links import observed_page_edges, route_edges_to_domains, watched_domains
+from arachne.operators.domain_links import observed_page_edges, route_edges_to_domains, scanned_page_edges, watched_domains
 from arachne.operators.host_links import observed_host_link_occurrences
-from arachne.session import observed
+from arachne.session import observed, run_folder
 from arachne.sources.sinks import write_edges, write_edges_by_domain
-from arachne.sources.wat_archives import manifest_slice, read_manifest_range, records_in_slice
+from arachne.sources.wat_archives import manifest_slice, read_manifest_range, records_in_slice, scan_stored_archives
 
 
 @dataclass
@@ -43,6 +43,13 @@ class ExtractionResult:
     missing: DataFrame | None = None
     damaged: DataFrame | None = None
 
+    def write_reports(self, folder: str) -> None:
+        """Write every report that the job has, as ``<folder>/rejected``, ``counters``, ``missing`` and ``damaged``."""
+        for name in ("rejected", "counters", "missing", "damaged"):
+            report = getattr(self, name)
+            if report is not None:
+                report.write.parquet(f"{folder.rstrip('/')}/{name}")
+
 
 def counters_frame(spark: SparkSession, seen: Observation) -> DataFrame:
     """The observed ``(records_in, exceptions)`` as a one-row DataFrame."""
@@ -118,6 +125,41 @@ def crawl_domain_links(
     )
 
 
+def crawl_archive_domain_links(
+    manifest: DataFrame,
+    files: DataFrame,
+    watchlist: DataFrame,
+    output: str,
+    start: int = 0,
+    end: int | None = None,
+    lenient: bool = False,
+) -> ExtractionResult:
+    """:func:`crawl_domain_links` on the archive files themselves, ``files(path, content)``.
+
+    Each file that manifest lines ``start..end`` name is read once.  Its records
+    count up to its first damage; the same pass gives the edges, the counters and ``damaged``:
+    ``(archive, records_read, error)`` for each file that ended early.
+    ``missing`` are the listed paths without a file.
+    """
+    spark = files.sparkSession
+    domains = watched_domains(watchlist)
+    # Written first, so that Spark knows the list's size before it decides how to find the files.
+    listed = run_folder(spark, "listed-archives")
+    manifest_slice(manifest, start, end).write.parquet(listed)
+    selected = spark.read.schema("path string, line_no long").parquet(listed)
+    found, seen = scanned_page_edges(scan_stored_archives(files.join(selected, "path", "left_semi")), domains, lenient)
+    found = found.checkpoint(eager=True)
+    routed = route_edges_to_domains(found.where(F.col("damage").isNull()), domains)
+    edges = routed.select("domain", domain_label(F.col("domain")).alias("label"), "src", "dst")
+    return ExtractionResult(
+        edges=edges,
+        rejected=write_edges_by_domain(edges, output),
+        counters=counters_frame(spark, seen),
+        missing=selected.join(files.select("path"), "path", "left_anti"),
+        damaged=found.where(F.col("damage").isNotNull()).select("damage.*"),
+    )
+
+
 def missing_archive_paths(result: ExtractionResult) -> list[str]:
     """The missing archive paths of a result, for logging (bounded by the manifest slice)."""
     if result.missing is None:
@@ -125,4 +167,4 @@ def missing_archive_paths(result: ExtractionResult) -> list[str]:
     return [r["path"] for r in result.missing.select("path").orderBy("path").collect()]
 
 
-__all__ = ["ExtractionResult", "counters_frame", "crawl_archive_host_links", "crawl_domain_links", "crawl_host_links", "missing_archive_paths", "slice_records"]
+__all__ = ["ExtractionResult", "counters_frame", "crawl_archive_domain_links", "crawl_archive_host_links", "crawl_domain_links", "crawl_host_links", "missing_archive_paths", "slice_records"]

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arachne.operators.domain_links import domain_page_graph
+from arachne.operators.domain_links import crawl_page_links, domain_page_graph
 from arachne.operators.host_links import host_graph
 from arachne.operators.ordering import with_positions
 from arachne.operators.pagerank import name_ranks, pagerank_converged, pagerank_fixed
-from arachne.sources.edge_lists import parse_edge_list
+from arachne.sources.edge_lists import parse_edge_list, read_numeric_edges, read_vertex_index
 from arachne.sources.sinks import write_edges, write_ranks
 
 
@@ -38,6 +38,39 @@ def rank_indexed_graph(arcs: DataFrame, index: DataFrame, tol: float = 1e-4) ->
     return name_ranks(index, ranks, index_id="vertex_id", name="host")
 
 
+@dataclass
+class FileRanking:
+    """Named ranks of a graph read from files, highest first, and the lines that did not parse."""
+
+    ranks: DataFrame
+    quarantine: DataFrame
+
+
+def rank_arc_files(spark: SparkSession, arcs: str, index: str, output: str, tol: float = 1e-4) -> FileRanking:
+    """Converged PageRank of a numeric arc file, named through a name-first index file.
+
+    Both files are parsed once; the arcs are written to ``<output>/arcs``, which
+    the ranking reads, and lines that do not parse to ``<output>/quarantine`` as
+    ``(file, line)``.  They change no rank.  ``ranks`` is ``(url, rank)``: one row for each good index line whose
+    id is on an arc.
+    """
+    good_arcs, bad_arcs = read_numeric_edges(spark, arcs)
+    names, bad_names = read_vertex_index(spark, index)
+    good_arcs.write.parquet(f"{output}/arcs")
+    bad_arcs.unionByName(bad_names).write.parquet(f"{output}/quarantine")
+    named = rank_indexed_graph(spark.read.schema(good_arcs.schema).parquet(f"{output}/arcs"), names.withColumnRenamed("url", "host"), tol)
+    return FileRanking(
+        ranks=ordered_by_rank(named.withColumnRenamed("host", "url"), "url"),
+        quarantine=spark.read.schema("file string, line string").parquet(f"{output}/quarantine"),
+    )
+
+
+def rank_crawl_pages(records: DataFrame, tol: float = 1e-4) -> DataFrame:
+    """Converged PageRank over the page-to-page links of the whole crawl: ``(page, rank)``, highest first."""
+    edges = crawl_page_links(records).checkpoint(eager=True)
+    return ordered_by_rank(pagerank_converged(edges, tol=tol, key="page"), "page")
+
+
 def ordered_by_rank(ranks: DataFrame, key: str) -> DataFrame:
     """Ranks in descending order, ties by ``key`` (a distributed sort)."""
     return ranks.orderBy(F.desc("rank"), F.asc(key))

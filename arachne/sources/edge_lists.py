@@ -47,23 +47,30 @@ def read_edge_list(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return parse_edge_list(read_lines(spark, path))
 
 
+def _source_of(lines: DataFrame) -> list[str]:
+    """The column that names the lines' file, if there is one."""
+    return [c for c in lines.columns if c == "file"]
+
+
 def parse_numeric_edges(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Numeric arcs from text lines: ``(arcs(src_id, dst_id), quarantine)``.
 
     Empty lines and lines starting with ``#`` are skipped.  Other lines are
     split at whitespace runs and the first two tokens read as 64-bit integers;
     a line that does not give two integers goes to the quarantine with its
-    text.  Parallel arcs and self-loops are kept.
+    text, and its ``file`` if ``lines`` name one.  Parallel arcs and self-loops are kept.
     """
     body = lines.where((F.col(line) != "") & ~F.col(line).startswith("#"))
     tokens = edge_tokens(F.col(line))
+    source = _source_of(lines)
     parsed = body.select(
+        *source,
         F.col(line).alias("line"),
         parse_long(F.get(tokens, 0)).alias("src_id"),
         parse_long(F.get(tokens, 1)).alias("dst_id"),
     )
     good = F.col("src_id").isNotNull() & F.col("dst_id").isNotNull()
-    return parsed.where(good).select("src_id", "dst_id"), parsed.where(~good).select("line")
+    return parsed.where(good).select("src_id", "dst_id"), parsed.where(~good).select(*source, "line")
 
 
 def read_numeric_edges(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
@@ -76,16 +83,19 @@ def parse_vertex_index(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
 
     Each line is split at every single whitespace character; field 1 is the
     name, field 2 must be a decimal 64-bit id, further fields are ignored.  A
-    line whose id is missing or not an integer goes to the quarantine.
+    line whose id is missing or not an integer goes to the quarantine, with its
+    ``file`` if ``lines`` name one.
     """
     fields = field_tokens(F.col(line))
+    source = _source_of(lines)
     parsed = lines.select(
+        *source,
         F.col(line).alias("line"),
         F.get(fields, 0).alias("url"),
         parse_long(F.get(fields, 1)).alias("vertex_id"),
     )
     good = F.col("vertex_id").isNotNull()
-    return parsed.where(good).select("vertex_id", "url"), parsed.where(~good).select("line")
+    return parsed.where(good).select("vertex_id", "url"), parsed.where(~good).select(*source, "line")
 
 
 def read_vertex_index(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Gzipped WAT archives and the manifest that lists them.
 
-An archive is a sequence of gzip members, one WARC record each::
+An archive is a sequence of gzip members of one or more WARC records each::
 
     WARC/1.0\\r\\n
     <Header>: <value>\\r\\n ...
@@ -8,8 +8,8 @@ An archive is a sequence of gzip members, one WARC record each::
     <payload>\\r\\n\\r\\n
 
 Gzip is not splittable, so each file is read by one task and the number of
-files bounds the parallelism.  The scan is a custom reader (``mapInPandas``
-over the file list): it frames records by their ``Content-Length``, numbers
+files bounds the parallelism.  The scan is a custom reader (``mapInArrow``
+over the files): it frames records by their ``Content-Length``, numbers
 them within their file, and turns a damaged member into a report row instead
 of a failed job, none of which the line-oriented text source can do.
 """
@@ -59,18 +59,21 @@ def list_archive_files(spark: SparkSession, paths: str | list[str]) -> list[str]
 
 
 def _archive_reader():
-    """The per-task reader: one archive file in, one row per record out.
+    """``read(source)`` and ``open_file(uri)`` for the tasks.
 
     Defined inside a factory so that executors need only the standard
-    library, pandas and pyarrow.
+    library and pyarrow.
     """
     import zlib
 
-    import pandas as pd
+    import pyarrow as pa
     from pyarrow import fs as pafs
 
-    columns = ["archive", "record_no", "warc_type", "record_id", "content_type", "content_length", "payload", "damaged"]
-    batch_rows = 512
+    schema = pa.schema(
+        [("archive", pa.string()), ("record_no", pa.int64()), ("warc_type", pa.string()), ("record_id", pa.string()),
+         ("content_type", pa.string()), ("content_length", pa.int64()), ("payload", pa.string()), ("damaged", pa.string())]
+    )
+    step, batch_rows, batch_bytes = 1 << 18, 512, 1 << 24
 
     def open_file(uri):
         if uri.startswith("file:"):
@@ -78,87 +81,106 @@ def _archive_reader():
         filesystem, path = pafs.FileSystem.from_uri(uri)
         return filesystem.open_input_stream(path, compression=None)
 
-    def inflate(raw):
-        """Decompressed bytes of consecutive gzip members, member by member."""
-        d, started = zlib.decompressobj(31), False
-        while True:
-            data = raw.read(1 << 20)
-            if not data:
-                break
+    def inflated(source):
+        """What the gzip members hold, up to the first damaged byte; raises there."""
+        member, inside = zlib.decompressobj(31), False
+        while data := source.read(step):
             while data:
-                started = True
-                out = d.decompress(data)
-                if out:
-                    yield out
-                if d.eof:
-                    data, d, started = d.unused_data, zlib.decompressobj(31), False
-                else:
-                    data = b""
-        if started:
-            raise EOFError("the last gzip member is truncated")
-
-    def split_records(buf):
-        """Complete records at the front of ``buf``: (headers, payload) pairs, and bytes used."""
-        out, pos = [], 0
-        while True:
-            while buf.startswith(b"\r\n", pos):
-                pos += 2
-            end = buf.find(b"\r\n\r\n", pos)
-            if end < 0:
-                return out, pos
-            head = bytes(buf[pos:end]).decode("utf-8", "replace").split("\r\n")
-            if head[0] != "WARC/1.0":
-                raise ValueError("a record does not start with a WARC/1.0 line")
-            headers = dict(h.partition(": ")[::2] for h in head[1:])
-            length = int(headers.get("Content-Length", "-1"))
-            if length < 0:
-                raise ValueError("a record has no Content-Length")
-            body_end = end + 4 + length
-            if len(buf) < body_end + 4:
-                return out, pos
-            out.append((headers, bytes(buf[end + 4 : body_end])))
-            pos = body_end + 4
-
-    def records_of(uri, name):
-        rows, n, buf = [], 0, bytearray()
-
-        def take():
-            nonlocal n, buf
-            found, used = split_records(buf)
-            del buf[:used]
-            for headers, body in found:
-                rows.append((name, n, headers.get("WARC-Type"), headers.get("WARC-Record-ID"),
-                             headers.get("Content-Type"), len(body), body.decode("utf-8", "replace"), None))
-                n += 1
-
+                before, inside = member.copy(), True
+                try:
+                    out = member.decompress(data)
+                except zlib.error:
+                    # The step's output is lost with the error: repeat it byte by byte.
+                    for at in range(len(data)):
+                        yield before.decompress(data[at : at + 1])
+                    raise
+                yield out
+                data = member.unused_data
+                if member.eof:
+                    member, inside = zlib.decompressobj(31), False
+        if inside:
+            raise EOFError("the last gzip member is cut short")
+
+    def framed(chunks):
+        """``(headers, payload)`` of each record as soon as it is complete; raises at the first damage."""
+        held, at = bytearray(), 0
+        for chunk in chunks:
+            held += chunk
+            while True:
+                if not b"WARC/1.0\r\n".startswith(held[at : at + 10]):
+                    raise ValueError("a record does not start with a WARC/1.0 line")
+                end = held.find(b"\r\n\r\n", at)
+                if end < 0:
+                    break
+                head = held[at:end].decode("utf-8", "replace").split("\r\n")
+                headers = dict(line.partition(": ")[::2] for line in head[1:])
+                length = headers.get("Content-Length", "")
+                if not length.isdecimal():
+                    raise ValueError("a record has no Content-Length")
+                body = end + 4
+                if len(held) < body + int(length) + 4:
+                    break
+                yield headers, bytes(held[body : body + int(length)])
+                at = body + int(length) + 4
+            del held[:at]
+            at = 0
+        if held:
+            raise EOFError("the archive ends inside a record")
+
+    def rows(name, source):
+        """A row per record; last, if the archive is damaged, one that says so."""
+        number = 0
         try:
-            with open_file(uri) as raw:
-                for chunk in inflate(raw):
-                    buf += chunk
-                    take()
-                    if len(rows) >= batch_rows:
-                        yield rows
-                        rows = []
-            take()
-            if buf.strip():
-                raise EOFError("the archive ends inside a record")
-        except (EOFError, OSError, ValueError, zlib.error) as exc:
-            take_error = f"{type(exc).__name__}: {exc}"
-            try:
-                take()
-            except ValueError:
-                pass
-            rows.append((name, n, None, None, None, None, None, take_error))
-        if rows:
-            yield rows
-
-    def read(batches):
-        for pdf in batches:
-            for uri, name in zip(pdf["uri"], pdf["archive"]):
-                for rows in records_of(uri, name):
-                    yield pd.DataFrame(rows, columns=columns)
-
-    return read
+            for headers, body in framed(inflated(source)):
+                yield (name, number, headers.get("WARC-Type"), headers.get("WARC-Record-ID"), headers.get("Content-Type"),
+                       len(body), body.decode("utf-8", "replace"), None)
+                number += 1
+        except (EOFError, OSError, ValueError, zlib.error) as damage:
+            yield (name, number, None, None, None, None, None, f"{type(damage).__name__}: {damage}")
+
+    def read(name, source):
+        """Batches of rows of one archive."""
+        made, size = [], 0
+        for row in rows(name, source):
+            made.append(row)
+            size += row[5] or 0
+            if len(made) >= batch_rows or size >= batch_bytes:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made), schema)], schema=schema)
+                made, size = [], 0
+        if made:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made), schema)], schema=schema)
+
+    return read, open_file
+
+
+def _listed_files_reader():
+    read, open_file = _archive_reader()
+
+    def run(batches):
+        for batch in batches:
+            for uri, name in zip(batch.column("uri").to_pylist(), batch.column("archive").to_pylist()):
+                with open_file(uri) as source:
+                    yield from read(name, source)
+
+    return run
+
+
+def _stored_files_reader():
+    import io
+
+    read, _ = _archive_reader()
+
+    def run(batches):
+        for batch in batches:
+            for name, content in zip(batch.column("path"), batch.column("content")):
+                yield from read(name.as_py(), io.BytesIO(content.as_buffer()))
+
+    return run
+
+
+def scan_stored_archives(files: DataFrame) -> DataFrame:
+    """:func:`scan_wat_archives` for archives held in a table ``files(path, content)``; ``archive`` is the path."""
+    return files.select("path", "content").mapInArrow(_stored_files_reader(), RECORD_SCHEMA)
 
 
 def scan_wat_archives(spark: SparkSession, paths: str | list[str], base_uri: str | None = None) -> DataFrame:
@@ -166,9 +188,10 @@ def scan_wat_archives(spark: SparkSession, paths: str | list[str], base_uri: str
 
     Each file is read by its own task (gzip is not splittable), streaming
     record by record: the ``Content-Length`` header frames each payload, so
-    the payload text may contain anything.  A damaged gzip member or a
-    truncated record ends its file: the records before it are kept and a row
-    with ``damaged`` set (and ``record_no`` = records read) reports it.
+    the payload text may contain anything.  A file ends at its first damage: a
+    member that is not gzip, a record without its ``WARC/1.0`` line, or one cut
+    short.  All records complete before it are kept, also those in the same
+    member, and a row with ``damaged`` set (and ``record_no`` = records read) reports it.
     """
     files = list_archive_files(spark, paths)
     prefix = None
@@ -181,7 +204,12 @@ def scan_wat_archives(spark: SparkSession, paths: str | list[str], base_uri: str
 
     listing = spark.createDataFrame([(u, name_of(u)) for u in files], "uri string, archive string")
     listing = listing.repartition(max(1, len(files)))
-    return listing.mapInPandas(_archive_reader(), RECORD_SCHEMA)
+    return listing.mapInArrow(_listed_files_reader(), RECORD_SCHEMA)
+
+
+def damages(scan: DataFrame) -> DataFrame:
+    """``(archive, records_read, error)`` for each file of an archive scan that ended early."""
+    return scan.where(F.col("damaged").isNotNull()).select("archive", F.col("record_no").alias("records_read"), F.col("damaged").alias("error"))
 
 
 def read_wat_archives(
@@ -198,11 +226,7 @@ def read_wat_archives(
     checkpoint it with :func:`scan_wat_archives` when both are needed at scale.
     """
     scan = scan_wat_archives(spark, paths, base_uri)
-    records = scan.where(F.col("damaged").isNull()).drop("damaged")
-    damaged = scan.where(F.col("damaged").isNotNull()).select(
-        "archive", F.col("record_no").alias("records_read"), F.col("damaged").alias("error")
-    )
-    return records, damaged
+    return scan.where(F.col("damaged").isNull()).drop("damaged"), damages(scan)
 
 
 def manifest_slice(manifest: DataFrame, start: int, end: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ TABLES = (
     "link_lines",
     "hyperlink_arcs",
     "hyperlink_index",
+    "wat_archive_files",
 )
 
 
