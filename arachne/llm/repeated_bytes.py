@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from arachne.llm.repeats import Windows, merged, repeated_runs
+from arachne.llm.repeats import Windows, merged, repeated_runs, unpacked
 from arachne.llm.run_index import later_places
-from arachne.llm.words import map_slices, mixed, texts, type_of
+from arachne.llm.words import map_slices, mixed, type_of
 
 #: Bytes in an anchor.
 GRAM = 32
@@ -64,7 +64,7 @@ def without_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     def start():
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             n, removed, spans, kept = [], [], [], []
-            for text, runs in zip(texts(batch), batch.column("runs").to_pylist(), strict=True):
+            for text, runs in zip(unpacked(batch), batch.column("runs").to_pylist(), strict=True):
                 cuts = merged(runs, text)
                 edges = [0, *(x for cut in cuts for x in cut), len(text)]
                 n.append(len(text))

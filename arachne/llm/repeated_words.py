@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from arachne.llm.repeats import Windows, merged, repeated_runs
-from arachne.llm.words import hashed, map_slices, texts, type_of, window_hashes
+from arachne.llm.repeats import Windows, merged, repeated_runs, unpacked
+from arachne.llm.words import hashed, map_slices, type_of, window_hashes
 
 
 def doubled(stretches: list[np.ndarray], size: int) -> list[np.ndarray]:
@@ -68,7 +68,7 @@ def without_repeated_words(docs: DataFrame, size: int = 35) -> DataFrame:
     def start():
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             n, removed, kept = [], [], []
-            for text, runs in zip(texts(batch), batch.column("runs").to_pylist(), strict=True):
+            for text, runs in zip(unpacked(batch), batch.column("runs").to_pylist(), strict=True):
                 words = text.split()
                 keep = np.ones(len(words), bool)
                 for a, b in merged(runs, text):

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from arachne.llm.words import map_slices, mixed, texts, type_of
 
@@ -33,6 +34,9 @@ TOGETHER = 1_000_000
 #: Anchors with more stretches than this, not all equal, are compared window by window.
 MANY = 10_000
 
+#: Bits left out of the hashes of anchors and stretches, which are most of what is shuffled; 48 are left.
+_CUT = np.uint64(16)
+
 _PLACE = np.uint64(30)
 _PLACES = np.uint64((1 << 30) - 1)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -82,7 +86,7 @@ def stretches(kind: Windows, items) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         windows = mixed(windows[:-step] * _ODD + windows[step:])
         have += step
     content = mixed(mixed(windows[first] * _ODD + windows[end - 1]) + (end - first).astype(np.uint64))
-    return grams[place[first]].view(np.int64), first, end, content.view(np.int64), windows.view(np.int64)
+    return (grams[place[first]] >> _CUT).view(np.int64), first, end, (content >> _CUT).view(np.int64), windows.view(np.int64)
 
 
 def _runs(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -148,10 +152,27 @@ def _compare(kind: Windows):
     return compare
 
 
+def _packed():
+    """Texts compressed for the shuffle; null stays null."""
+    packer = ZstdCompressor(level=1)
+
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        packed = [None if t is None else packer.compress(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return rows
+
+
+def unpacked(batch: pa.RecordBatch) -> list[bytes]:
+    """The texts of a batch with a ``packed`` column; null becomes empty."""
+    reader = ZstdDecompressor()
+    return [b"" if t is None else reader.decompress(t) for t in batch.column("packed").to_pylist()]
+
+
 def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
-    """``docs(doc_id, text)`` with ``runs``: where windows of each text repeat, as ``(copy, start, end)``.
+    """For each row of ``docs(doc_id, text)``, ``runs``: where windows of its text repeat, as ``(copy, start, end)``.
 
-    Runs may touch or overlap.  ``copy`` is the hash of the text they belong to,
+    The text comes back as ``packed``, for :func:`unpacked`.  Runs may touch or overlap.  ``copy`` is the hash of the text they belong to,
     for the case that several rows share a ``doc_id``.  Null if there are none.
     """
     doc_id = type_of(docs, "doc_id")
@@ -171,7 +192,7 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             made: list[list] = []
             heads: dict[tuple, list] = {}  # the first of equal stretches; it alone is sent with its content
-            docs = zip(texts(batch), *(batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal", "many")), strict=True)
+            docs = zip(unpacked(batch), *(batch.column(c).to_pylist() for c in ("doc_id", "equal", "unequal", "many")), strict=True)
             for text, doc, equal, unequal, many in sorted(docs, key=lambda row: (row[1] is not None, row[1] or 0)):
                 items, copy = kind.split(text), np.uint64(xxh3_64_intdigest(text)).view(np.int64)
                 hashes, first, end, content, windows = stretches(kind, items)
@@ -214,12 +235,13 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
         *(F.collect_set(F.when(F.col("path") == name, F.col("start"))).alias(name) for name in ("equal", "unequal", "many"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc"))
-    followed = docs.join(marks, same).select("doc_id", "text", "equal", "unequal", "many")
+    packed = map_slices(docs, _packed, f"doc_id {doc_id}, packed binary")
+    followed = packed.join(marks, same).select("doc_id", "packed", "equal", "unequal", "many")
     sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary, again boolean")
     place = F.when(F.col("part").isNull(), F.hash("doc_id", "copy").cast("long")).otherwise(F.col("anchor"))
     found = sent.repartition(place).sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare(kind), "doc_id long, copy long, start long, end long")
     runs = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("copy", "start", "end")).alias("runs"))
-    return docs.join(runs, same, "left").select("doc_id", "text", "runs")
+    return packed.join(runs, same, "left").select("doc_id", "packed", "runs")
 
 
 def merged(runs: list[dict] | None, text: bytes) -> list[tuple[int, int]]:
