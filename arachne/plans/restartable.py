@@ -17,15 +17,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arachne.operators.domain_links import observed_page_edges, route_edges_to_domains, watched_domains
+from arachne.operators.domain_links import route_edges_to_domains, walked_records, watched_domains
 from arachne.operators.host_links import link_counts
 from arachne.operators.pagerank import initial_ranks, pagerank_fixed
+from arachne.operators.wat import before
 from arachne.functions.urls import domain_label
-from arachne.session import observed
 from arachne.sources.sinks import write_edges_by_domain
 from arachne.sources.wat_archives import manifest_slice
 
 
+PART_SCHEMA = "archive string, src string, dst string, records_in long, exceptions long"
+
+
 class StopRequested(RuntimeError):
     """Raised by a job asked to stop after a number of steps (used to exercise restarts)."""
 
@@ -51,8 +54,8 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
 class CommitLog:
     """Commit records of a step-wise job, stored as JSON files under ``<folder>/commits``.
 
-    Each record is written by a one-row Spark write, whose output committer
-    makes it appear whole or not at all.  The records list steps, so their
+    Records made together are written by one Spark write, whose output committer
+    makes them appear whole or not at all.  The records list steps, so their
     number is bounded by the job's archive count.
     """
 
@@ -78,11 +81,11 @@ class CommitLog:
 
         return [json.loads(r["value"]) for r in sorted(rows, key=lambda r: rank(r["f"]))]
 
-    def append(self, entry: dict) -> None:
+    def append(self, *entries: dict) -> None:
         seq = len(list_children(self.spark, self.commits_folder))
         name = f"c-{seq:08d}-{uuid.uuid4().hex[:8]}"
-        line = json.dumps(entry, sort_keys=True)
-        self.spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("errorifexists").text(
+        lines = [(json.dumps(entry, sort_keys=True),) for entry in entries]
+        self.spark.createDataFrame(lines, "value string").coalesce(1).write.mode("errorifexists").text(
             f"{self.commits_folder}/{name}"
         )
 
@@ -109,23 +112,38 @@ def _chunks(items: list[str], size: int) -> list[list[str]]:
 # --------------------------------------------------------------------------- domain extraction
 
 
+def _archive_edges(records: DataFrame, domains: list[str]) -> DataFrame:
+    """Distinct page edges of each archive with its counters: ``(archive, src, dst, records_in, exceptions)``.
+
+    The counters are spread over an archive's rows, some of which may have no edge; summed
+    per archive, they are those of the page extractor.
+    """
+    walked = walked_records(records, domains)
+    targets = F.when(F.col("selected") & F.col("src").isNotNull(), before(F.col("_o"), F.col("_stop")))
+    rows = walked.select("archive", "src", "exception", F.posexplode_outer(targets).alias("_pos", "_e"))
+    once = F.coalesce(F.col("_pos") == 0, F.lit(True))
+    dst = F.col("_e.dst")
+    edges = rows.select("archive", F.when(dst.isNotNull(), F.col("src")).alias("src"), dst.alias("dst"), once.alias("_in"), (once & F.col("exception")).alias("_exc"))
+    return edges.groupBy("archive", "src", "dst").agg(F.count_if("_in").alias("records_in"), F.count_if("_exc").alias("exceptions"))
+
+
 def resume_domain_extraction(
     manifest: DataFrame,
     records: DataFrame,
     watchlist: DataFrame,
     state: str,
     output: str,
-    archives_per_commit: int = 4,
+    archives_per_job: int = 200,
     stop_after: int | None = None,
 ) -> tuple[DataFrame, dict]:
     """Restartable per-domain page-graph extraction over the whole manifest.
 
-    Archives are processed in manifest order, ``archives_per_commit`` at a
-    time; each step writes its distinct page edges and counters and then
-    commits.  Started again with the same arguments, the job skips committed
-    archives.  When every archive is committed the per-domain folders are
-    written to ``output`` from the committed parts.  ``stop_after`` stops the
-    run after that many new commits (raising :class:`StopRequested`).
+    Archives are processed in manifest order, ``archives_per_job`` in one Spark job;
+    then each is committed with its counters.  Started again with the same arguments,
+    the job skips committed archives.  When every archive is committed the
+    per-domain folders are made from the committed parts and moved to
+    ``output`` one by one; a run that was killed meanwhile is completed by the next.
+    ``stop_after`` stops the run after that many new commits (raising :class:`StopRequested`).
 
     Returns the ``(domain, label, src, dst)`` rows and the counters summed
     over all commits.
@@ -135,31 +153,48 @@ def resume_domain_extraction(
     log = CommitLog(spark, state)
     done = log.committed_archives()
     pending = [p for p in manifest_paths(manifest) if p not in done]
-    made = 0
-    for batch in _chunks(pending, archives_per_commit):
-        rows = records.where(F.col("archive").isin(batch))
+    left = len(pending) if stop_after is None else stop_after
+    for batch in _chunks(pending, archives_per_job):
         part = log.new_part()
-        found, seen = observed_page_edges(rows, domains)
-        found.select("src", "dst").distinct().write.parquet(part)
-        counts = observed(seen, ("records_in", "exceptions"))
-        log.append({"archives": batch, "part": part, **counts})
-        made += 1
-        if stop_after is not None and made >= stop_after:
-            raise StopRequested(f"stopped after {made} commits")
-    entries = log.entries()
-    parts = [e["part"] for e in entries]
-    edges = spark.read.schema("src string, dst string").parquet(*parts) if parts else spark.createDataFrame([], "src string, dst string")
+        _archive_edges(records.where(F.col("archive").isin(batch)), domains).write.parquet(part)
+        sums = spark.read.schema(PART_SCHEMA).parquet(part).groupBy("archive").agg(F.sum("records_in"), F.sum("exceptions"))
+        counts = {archive: (n, bad) for archive, n, bad in sums.collect()}
+        finished = batch[:left]
+        log.append(*({"archives": [a], "part": part, **dict(zip(("records_in", "exceptions"), counts.get(a, (0, 0))))} for a in finished))
+        left -= len(finished)
+        if stop_after is not None and left == 0:
+            raise StopRequested(f"stopped after {stop_after} commits")
+    entries = [e for e in log.entries() if "part" in e]
+    parts = sorted({e["part"] for e in entries})
+    edges = spark.read.schema(PART_SCHEMA).parquet(*parts).where("dst is not null") if parts else spark.createDataFrame([], PART_SCHEMA)
     routed = route_edges_to_domains(edges, domains)
     result = routed.select("domain", domain_label(F.col("domain")).alias("label"), "src", "dst").checkpoint(eager=True)
-    if not path_exists(spark, f"{output.rstrip('/')}/_SUCCESS"):
-        if set(list_children(spark, output) if path_exists(spark, output) else ()) - {"_temporary"}:
-            raise RuntimeError(f"{output} holds files but no complete result; give another output folder")
-        write_edges_by_domain(result, output, mode="append")
-    counters = {
-        "records_in": sum(e["records_in"] for e in entries),
-        "exceptions": sum(e["exceptions"] for e in entries),
-    }
-    return result, counters
+    _deliver(log, result, output.rstrip("/"))
+    return result, {name: sum(e[name] for e in entries) for name in ("records_in", "exceptions")}
+
+
+def _deliver(log: CommitLog, result: DataFrame, output: str) -> None:
+    """Move the result's per-domain folders to ``output``, unless they are all there.
+
+    The log says that this job fills ``output`` before anything is moved.  Each folder is moved
+    whole, so after a kill the next run moves only those that are missing.
+    """
+    spark = log.spark
+    if path_exists(spark, f"{output}/_SUCCESS"):
+        return
+    if not any(e.get("output") == output for e in log.entries()):
+        if set(list_children(spark, output)) - {"_temporary"}:
+            raise RuntimeError(f"{output} holds files of another job; give another output folder")
+        log.append({"output": output})
+    attempt = f"{output}-attempt-{uuid.uuid4().hex[:12]}"
+    write_edges_by_domain(result, attempt)
+    fs, target = _fs(spark, output)
+    fs.mkdirs(target)
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    for name in list_children(spark, attempt):
+        if name.startswith("domain=") and not path_exists(spark, f"{output}/{name}"):
+            fs.rename(folder(f"{attempt}/{name}"), folder(f"{output}/{name}"))
+    fs.create(folder(f"{output}/_SUCCESS")).close()
 
 
 # --------------------------------------------------------------------------- fixed-round PageRank

@@ -11,12 +11,14 @@ from arachne.operators.domain_links import domain_page_graph, page_counters, wat
 from arachne.operators.host_links import link_counts
 from arachne.operators.pagerank import pagerank_fixed
 from arachne.plans.restartable import (
+    CommitLog,
     StopRequested,
     last_saved_round,
     merge_slice_edges,
     resume_domain_extraction,
     resume_pagerank_fixed,
 )
+from arachne.sources.sinks import read_edges_by_domain
 from arachne.tables import load
 from tests.compare import same_rows
 
@@ -46,10 +48,10 @@ def test_domain_extraction_resumes_without_loss_or_repeats(spark, sf001, scratch
     watchlist = load(spark, sf001, "domain_watchlist")
     state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
     with pytest.raises(StopRequested):
-        resume_domain_extraction(manifest, records, watchlist, state, out, archives_per_commit=1, stop_after=1)
-    assert not os.path.exists(out)
+        resume_domain_extraction(manifest, records, watchlist, state, out, stop_after=1)
+    assert not os.path.exists(out) and len(CommitLog(spark, state).committed_archives()) == 1
     os.makedirs(os.path.join(out, "_temporary", "0"))  # left by a run that was killed while it wrote
-    rows, counters = resume_domain_extraction(manifest, records, watchlist, state, out, archives_per_commit=1)
+    rows, counters = resume_domain_extraction(manifest, records, watchlist, state, out, archives_per_job=1)
     listed = [r.path for r in manifest.select("path").distinct().collect()]
     chosen = records.where(F.col("archive").isin(listed))
     domains = watched_domains(watchlist)
@@ -58,6 +60,18 @@ def test_domain_extraction_resumes_without_loss_or_repeats(spark, sf001, scratch
     expected = page_counters(chosen, domains).first()
     assert counters == {"records_in": expected.records_in, "exceptions": expected.exceptions}
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    written = {(r.domain, r.line) for r in read_edges_by_domain(spark, out).collect()}
+    # A run that was killed while it moved the folders leaves some of them, and no mark.
+    os.remove(os.path.join(out, "_SUCCESS"))
+    os.rename(os.path.join(out, next(n for n in sorted(os.listdir(out)) if n.startswith("domain="))), os.path.join(scratch, "away"))
+    again, same = resume_domain_extraction(manifest, records, watchlist, state, out)
+    assert same == counters and again.count() == rows.count()
+    assert {(r.domain, r.line) for r in read_edges_by_domain(spark, out).collect()} == written
+    assert len(CommitLog(spark, state).committed_archives()) == len(listed)
+    other = os.path.join(scratch, "other")
+    os.makedirs(os.path.join(other, "domain=x"))
+    with pytest.raises(RuntimeError, match="another job"):
+        resume_domain_extraction(manifest, records, watchlist, state, other)
 
 
 def test_merging_slices_counts_each_archive_once(spark, sf001, scratch):
