@@ -59,14 +59,15 @@ def _run(writer, trigger: dict | None):
     return query
 
 
-def _run_updates(frame: DataFrame, checkpoint: str, output: str, trigger: dict | None):
-    log = BatchLog(output)
+def _run_updates(frame: DataFrame, checkpoint: str, log: BatchLog, trigger: dict | None) -> DataFrame:
+    """Run an aggregating query whose changed rows go to ``log``; returns the log's current rows."""
     writer = (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
     )
-    return _run(writer, trigger), log
+    _run(writer, trigger)
+    return log.latest(frame.sparkSession)
 
 
 def stream_host_links(
@@ -83,8 +84,7 @@ def stream_host_links(
     """
     occ = host_link_occurrences(distinct_records(record_stream(spark, source)))
     counts = occ.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
-    _, log = _run_updates(counts, checkpoint, output, trigger)
-    return log.latest(spark, "src string, dst string, n_links long", ["src", "dst"])
+    return _run_updates(counts, checkpoint, BatchLog(output, "src string, dst string, n_links long", ("src", "dst")), trigger)
 
 
 def stream_crawl_counters(
@@ -107,8 +107,7 @@ def stream_crawl_counters(
     counts = parsed.groupBy("archive").agg(
         F.count_if(F.col("_json")).alias("records_in"), F.count_if(F.coalesce(bad, F.lit(False))).alias("exceptions")
     )
-    _, log = _run_updates(counts, checkpoint, output, trigger)
-    return log.latest(spark, "archive string, records_in long, exceptions long", ["archive"])
+    return _run_updates(counts, checkpoint, BatchLog(output, "archive string, records_in long, exceptions long", ("archive",)), trigger)
 
 
 def stream_hourly_anchor_links(
@@ -138,8 +137,8 @@ def stream_hourly_anchor_links(
     hourly = per_page.groupBy("window_start", "host").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("_anchors").cast("long").alias("anchors")
     )
-    _, log = _run_updates(hourly, checkpoint, output, trigger)
-    return log.latest(spark, "window_start timestamp, host string, pages long, anchors long", ["window_start", "host"])
+    schema = "window_start timestamp, host string, pages long, anchors long"
+    return _run_updates(hourly, checkpoint, BatchLog(output, schema, ("window_start", "host")), trigger)
 
 
 def stream_domain_page_links(

@@ -13,7 +13,9 @@ from arachne.operators.pagerank import pagerank_converged
 from arachne.operators.quality import dedupe_wat_records
 from arachne.operators.host_links import host_graph
 from arachne.streaming import jobs
-from arachne.streaming.incremental import stream_incremental_pagerank
+from arachne.streaming import sinks
+from arachne.streaming.incremental import rank_changes, stream_incremental_pagerank
+from arachne.streaming.sinks import BatchLog
 from arachne.tables import load
 from tests.compare import same_rows
 
@@ -84,3 +86,31 @@ def test_incremental_ranks_track_the_converged_ranks(spark, landing, scratch):
     assert got.keys() == exact.keys()
     for k, v in exact.items():
         assert got[k] == pytest.approx(v, rel=1e-3)
+
+
+def test_reads_open_one_snapshot_and_the_batches_after_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 4)
+    log = BatchLog(os.path.join(scratch, "log"), "k string, n long", keys=("k",))
+    every = BatchLog(os.path.join(scratch, "every"), "k string")
+    for i in range(10):
+        batch = spark.createDataFrame([(f"k{i % 3}", i), (f"only{i}", i)], "k string, n long")
+        log.write(batch, i)
+        every.write(batch.select("k"), i)
+    log.write(batch, 9)  # a batch that is replayed after a failure
+    opened = [p.split("/")[-2] for p in log.sources(spark)]
+    assert [o.split("=")[0] for o in opened] == ["snapshot", "batch", "batch"]
+    want = {f"only{i}": i for i in range(10)} | {"k0": 9, "k1": 7, "k2": 8}
+    assert {r.k: r.n for r in log.latest(spark).collect()} == want
+    assert {r.k: r.n for r in log.latest(spark, upto=4).collect()} == {f"only{i}": i for i in range(5)} | {"k0": 3, "k1": 4, "k2": 2}
+    assert every.latest(spark).count() == 20
+
+
+def test_a_small_batch_touches_few_hosts(spark):
+    chain = [(f"h{i}", f"h{i + 1}") for i in range(300)]
+    none = spark.createDataFrame([], "host string, rank double, pending double")
+    edges = spark.createDataFrame(chain, "src string, dst string").repartition(2)
+    ranks = rank_changes(edges.limit(0), edges, none, tol=1e-3).checkpoint()
+    assert ranks.count() == 301
+    changed = rank_changes(edges, spark.createDataFrame([("h9", "new")], edges.schema), ranks, tol=1e-3)
+    hosts = {r.host: r.rank for r in changed.where("abs(rank) > 0").collect()}
+    assert hosts["new"] > 0.15 and hosts["h10"] < 0 and "h9" not in hosts and len(hosts) < 60
