@@ -17,39 +17,30 @@ def _line_breaking(c: Column) -> Column:
 
 
 def _shortest_text_udf():
-    """Arrow-batched formatter: shortest round-trip decimal of a double, no exponent.
+    """Formatter for whole Arrow arrays: shortest round-trip decimal of a double, no exponent.
 
     Java's ``Double.toString`` (behind ``cast(double as string)``) is not
-    always the shortest round-trip form before JDK 19, so the text comes from
-    Python's ``repr``, which is.  Defined inside a factory so the executors
-    need nothing but pandas to run it.
+    always the shortest round-trip form before JDK 19; Arrow's cast is.  Defined inside
+    a factory so the executors need nothing but pyarrow to run it.
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    def plain(v):
-        if v is None or v != v:
-            return None
-        r = repr(float(v))
-        if "e" not in r and "E" not in r:
-            return r if "." in r or "inf" in r else r + ".0"
-        mant, exp = r.lower().split("e")
-        sign = "-" if mant.startswith("-") else ""
-        mant = mant.lstrip("-")
-        digits = mant.replace(".", "")
-        point = (mant.index(".") if "." in mant else len(mant)) + int(exp)
-        if point <= 0:
-            return sign + "0." + "0" * (-point) + digits.rstrip("0")
-        if point >= len(digits):
-            return sign + digits + "0" * (point - len(digits)) + ".0"
-        return sign + digits[:point] + "." + digits[point:]
+    from decimal import Decimal
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql.functions import arrow_udf
 
     def shortest_text(values):
-        return values.map(plain)
+        text = pc.if_else(pc.is_nan(values), None, pc.cast(values, pa.string()))
+        exponent = pc.fill_null(pc.match_substring(text, "e"), False)
+        if pc.any(exponent).as_py():  # very large or small values only
+            written = [f"{Decimal(t):f}" for t in text.filter(exponent).to_pylist()]
+            text = pc.replace_with_mask(text, exponent, pa.array(written, pa.string()))
+        whole = pc.invert(pc.match_substring_regex(text, r"[.n]"))
+        return pc.if_else(whole, pc.binary_join_element_wise(text, ".0", ""), text)
 
     # Real types, not the postponed strings of this module, so Spark can read the hints.
-    shortest_text.__annotations__ = {"values": pd.Series, "return": pd.Series}
-    return pandas_udf(shortest_text, "string")
+    shortest_text.__annotations__ = {"values": pa.Array, "return": pa.Array}
+    return arrow_udf(shortest_text, "string")
 
 
 def rank_text(rank: Column) -> Column:
@@ -66,9 +57,14 @@ def rank_lines(ranks: DataFrame, key: str = "url", rank: str = "rank") -> DataFr
     return ranks.select(F.concat(F.lit("("), F.col(key).cast("string"), F.lit(","), rank_text(F.col(rank)), F.lit(")")).alias("value"))
 
 
-def write_ranks(ranks: DataFrame, folder: str, key: str = "url", rank: str = "rank") -> None:
-    """Write ``(key,rank)`` lines into a new folder; fails if it exists."""
-    rank_lines(ranks, key, rank).write.mode("errorifexists").text(folder)
+def write_ranks(ranks: DataFrame, folder: str, key: str = "url", rank: str = "rank") -> DataFrame:
+    """Write ``(key,rank)`` lines into a new folder; returns the rows left out, whose key has a line break.
+
+    Fails if the folder exists.
+    """
+    broken = F.coalesce(F.col(key).cast("string").rlike("[\\r\\n]"), F.lit(False))
+    rank_lines(ranks.where(~broken), key, rank).write.mode("errorifexists").text(folder)
+    return ranks.where(broken)
 
 
 def unwritable_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -19,7 +19,7 @@ from arachne.sources.edge_lists import (
     read_vertex_index,
 )
 from arachne.sources.sinks import (
-    rank_lines,
+    rank_text,
     read_edges_by_domain,
     write_edges,
     write_edges_by_domain,
@@ -102,38 +102,38 @@ def _random_doubles(n=3000, seed=1):
     return [v for v in vals if v > 0]
 
 
-def _plain(v: float) -> str:
-    """Shortest round-trip digits of ``v`` without exponent, as Python gives them."""
-    r = repr(v)
-    if "e" not in r:
-        return r if "." in r else r + ".0"
-    mant, exp = r.split("e")
-    exp = int(exp)
-    digits = mant.replace(".", "")
-    point = mant.index(".") if "." in mant else len(mant)
-    pos = point + exp
-    if pos <= 0:
-        return "0." + "0" * (-pos) + digits.rstrip("0")
-    if pos >= len(digits):
-        return digits + "0" * (pos - len(digits)) + ".0"
-    return digits[:pos] + "." + digits[pos:]
-
-
-def test_rank_text_round_trips_without_exponent(spark):
+RANK_TEXTS = {
+    0.15: "0.15",
+    1.0: "1.0",
+    12.345: "12.345",
+    1e7: "10000000.0",
+    0.00015: "0.00015",
+    1e-7: "0.0000001",
+    123456789012.5: "123456789012.5",
+    2.0**60: "1152921504606847000.0",
+    1.5e21: "1500000000000000000000.0",
+    0.1 + 0.2: "0.30000000000000004",
+    2.0**-44: "0.00000000000005684341886080802",
+}
+
+
+def test_rank_text_is_the_shortest_without_exponent(spark):
     vals = _random_doubles()
-    df = spark.createDataFrame([(f"u{i}", v) for i, v in enumerate(vals)], "url string, rank double")
-    got = {r.value[1:].split(",")[0]: r.value.rsplit(",", 1)[1][:-1] for r in rank_lines(df).collect()}
-    for i, v in enumerate(vals):
+    rows = [(f"u{i}", v) for i, v in enumerate([*RANK_TEXTS, *vals])] + [("none", None)]
+    df = spark.createDataFrame(rows, "url string, rank double")
+    got = {r.url: r.text for r in df.select("url", rank_text(F.col("rank")).alias("text")).collect()}
+    assert [got[f"u{i}"] for i in range(len(RANK_TEXTS))] == list(RANK_TEXTS.values())
+    assert got["none"] is None
+    for i, v in enumerate(vals, len(RANK_TEXTS)):
         text = got[f"u{i}"]
-        assert "E" not in text and "e" not in text and "." in text
-        assert float(text) == v
-        assert text == _plain(v)
+        assert set(text) <= set("0123456789.") and "." in text and float(text) == v
+        assert len(text.replace(".", "").strip("0")) == len(repr(v).split("e")[0].replace(".", "").strip("0"))
 
 
 def test_write_ranks_refuses_an_existing_folder(spark, scratch):
-    df = spark.createDataFrame([("a,(b)", 0.15), ("c", 1.0)], "url string, rank double")
+    df = spark.createDataFrame([("a,(b)", 0.15), ("c", 1.0), ("d\ne", 2.0)], "url string, rank double")
     out = os.path.join(scratch, "ranks")
-    write_ranks(df, out)
+    assert [r.url for r in write_ranks(df, out).collect()] == ["d\ne"]
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["(a,(b),0.15)", "(c,1.0)"]
     with pytest.raises(Exception):
         write_ranks(df, out)
