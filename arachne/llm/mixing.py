@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arachne.session import checkpoint_root
+from arachne.session import checkpoint_root, run_folder
 
 #: Equal key ranges per source: 2 to this power.
 RANGE_BITS = 12
@@ -77,6 +77,13 @@ def source_cuts(sized: DataFrame, **how) -> DataFrame:
     return plan.join(cut, F.col("source").eqNullSafe(F.col("_cs")), "left").select("source", "source_size", "target", "epochs", "cut_key", "cut_words")
 
 
+def _stored(cuts: DataFrame) -> DataFrame:
+    """The cuts written and read back: Spark then knows how few they are, and sends them to the documents."""
+    out = run_folder(cuts.sparkSession, "source-cuts")
+    cuts.write.parquet(out)
+    return cuts.sparkSession.read.schema(cuts.schema).parquet(out)
+
+
 def _taken(sized: DataFrame, cuts: DataFrame) -> DataFrame:
     """``sized`` with its source's figures and ``taken``, the words that the mix takes of each row."""
     rows = sized.join(cuts.withColumnRenamed("source", "_cs"), F.col("source").eqNullSafe(F.col("_cs")), "left")
@@ -100,7 +107,7 @@ def mixed_sizes(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
     give the same mix on every run.
     """
     sized = _measured(docs, seed)
-    return _taken(sized, source_cuts(sized, **how)).select("doc_id", F.col("_size").alias("size"), "source_size", "target", "taken")
+    return _taken(sized, _stored(source_cuts(sized, **how))).select("doc_id", F.col("_size").alias("size"), "source_size", "target", "taken")
 
 
 def _first_words(text: Column, n: Column) -> Column:
@@ -115,8 +122,12 @@ def mix(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
     are not used.
     """
     kept = [c for c in docs.columns if c.lower() != "epoch"]
-    rows = _taken(_sized(docs.select(*kept), seed), source_cuts(_measured(docs, seed), **how))
+    # Other columns travel in a struct, where their names meet no others.
+    others = [c for c in kept if c.lower() not in ("doc_id", "source", "text")]
+    packed = docs.select("doc_id", "source", "text", *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("_others")] if others else []))
+    rows = _taken(_sized(packed, seed), _stored(source_cuts(_measured(docs, seed), **how)))
     used = rows.where(F.col("taken") > 0).withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("_size")).cast("int"))))
     words = F.least(F.col("_size"), F.col("taken") - (F.col("_epoch") - 1) * F.col("_size")).cast("int")
     text = F.when(words < F.col("_size"), _first_words(F.col("text"), words)).otherwise(F.col("text"))
-    return used.withColumn("text", text).select(*kept, F.col("_epoch").alias("epoch"))
+    columns = [F.col("_others")[c].alias(c) if c in others else F.col(c) for c in kept]
+    return used.withColumn("text", text).select(*columns, F.col("_epoch").alias("epoch"))

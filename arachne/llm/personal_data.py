@@ -69,7 +69,11 @@ def taught_tagger(docs: DataFrame) -> dict | None:
     """The tagger's weights, learned from at most ``TEACHERS`` documents; None if no document has a sign."""
     first = F.regexp_instr("text", F.lit("[0-9@]"))
     signs = F.substring("text", F.greatest(F.lit(1), first - 200), F.lit(800))
-    chosen = docs.where(F.col("text").rlike("[0-9@]")).select(signs.alias("part"), F.xxhash64("text").alias("h")).orderBy("h", "part").limit(TEACHERS).collect()
+    signed = docs.where(F.col("text").rlike("[0-9@]"))
+    # Only about twice as many as needed are sorted, however many tasks there are.
+    most = 2**62 // max(1, signed.count() // (2 * TEACHERS)) * 2 - 1
+    drawn = F.xxhash64("doc_id", "text").bitwiseAND(2**63 - 1)
+    chosen = signed.where(drawn <= most).select(signs.alias("part"), drawn.alias("h")).orderBy("h", "part").limit(TEACHERS).collect()
     made = [lesson for row in chosen for lesson in lessons(row.part)]
     if not made:
         return None

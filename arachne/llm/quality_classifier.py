@@ -141,6 +141,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, cut: float = 0.3) -> Data
     Null labels and ids teach nothing; without labels every score is one half.
     Repeated rows are scored alike; other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     vectors = word_vectors(docs)
     taught = labels.where(~held_out & F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("quality"))

@@ -40,6 +40,16 @@ def rule_mask(version: int) -> int:
     return sum(1 << RULES.index(name) for name in POLICIES[version])
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for columns of one's own, with underscores put before those that ``df`` has."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
+
+
 def _covered(starts: Column, width: int) -> Column:
     """Positions covered by runs of ``width`` from sorted distinct ``starts``."""
     following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(2**31 - 1)))
@@ -63,18 +73,19 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     """
     made = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_capitals", "n_shouts", "failed")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in made]
+    words, split_lines, windows_of, places = free_names(docs, "_words", "_lines", "_windows", "_at")
     text = F.coalesce(F.col("text"), F.lit(""))
     inner = F.btrim(text, F.lit(_SPACES))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_SPACES)) != "")
     measured = docs.select(
         *kept,
-        F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, _SPACE + "+")).alias("_words"),
-        lines.alias("_lines"),
+        F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, _SPACE + "+")).alias(words),
+        lines.alias(split_lines),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.regexp_count(text, F.lit("!!")).cast("long").alias("n_shouts"),
     )
-    word = F.col("_words")
+    word = F.col(words)
     windows = F.transform(
         F.sequence(F.lit(0), F.size(word) - 3),
         lambda i: F.struct(F.xxhash64(F.get(word, i), F.get(word, i + 1), F.get(word, i + 2)).alias("h"), i.alias("at")),
@@ -87,16 +98,16 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         F.size(word).cast("long").alias("n_words"),
         F.length(F.array_join(word, "")).cast("long").alias("word_chars"),
         F.size(F.array_distinct(word)).cast("long").alias("n_distinct_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.size(split_lines).cast("long").alias("n_lines"),
+        (F.size(split_lines) - F.size(F.array_distinct(split_lines))).cast("long").alias("n_dup_lines"),
         # Through a generator, so that no filter on the results is moved below it and sorts once per element.
-        F.explode(F.array(F.when(F.size(word) > 2, F.sort_array(windows)))).alias("_windows"),
+        F.explode(F.array(F.when(F.size(word) > 2, F.sort_array(windows)))).alias(windows_of),
     )
-    window = F.col("_windows")
+    window = F.col(windows_of)
     repeated = F.filter(window, lambda x, i: (x["h"] == F.get(window, i - 1)["h"]) | (x["h"] == F.get(window, i + 1)["h"]))
-    measured = measured.withColumn("_at", F.sort_array(F.transform(repeated, lambda x: x["at"]))).drop("_windows")
-    covered = F.when(F.size("_at") > 0, _covered(F.col("_at"), 3)).otherwise(F.lit(0).cast("long"))
-    measured = measured.withColumn("n_repeat_words", covered).drop("_at")
+    measured = measured.withColumn(places, F.sort_array(F.transform(repeated, lambda x: x["at"]))).drop(windows_of)
+    covered = F.when(F.size(places) > 0, _covered(F.col(places), 3)).otherwise(F.lit(0).cast("long"))
+    measured = measured.withColumn("n_repeat_words", covered).drop(places)
     n = F.col("n_words")
     fails = (
         n < 50,
