@@ -22,7 +22,7 @@ from arachne.session import run_folder
 from arachne.tables import load
 
 #: The column with each row's own number.
-ROW = "_row"
+ROW = "_corpus_pipeline_row"
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -55,15 +55,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns).drop(ROW)
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if they have it, made to fit their texts."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    out = masked(docs)
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+    return _counted(masked(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The sources mixed to their target weights, one row for each use of a document."""
-    return mix(docs)
+    return _counted(mix(docs))
 
 
 STAGES = [
