@@ -5,17 +5,22 @@ of them to the positions at which the same three words stand in a license
 template.  Matches of one template whose offset (place in the text minus place
 in the template) is equal lie on one diagonal; a copied notice votes for a
 single diagonal, or for a few neighbouring ones if words were added or left
-out.  Neighbouring diagonals are merged and the merged span must cover enough of
-the template in one stretch.  The template table is a constant of this module, so broadcasting
+out.  Around each diagonal with the most votes its neighbours are merged, and the
+merged span is verified: enough of the template's words must stand in it, each
+once and in the template's order.  The template table is a constant of this module, so broadcasting
 it is bounded; the documents are never shuffled, only their few matches are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from arachne.llm.words import hashed, lists, map_slices, texts, window_hashes
 
@@ -39,9 +44,9 @@ NOTICES = (
 
 #: Words in a hashed run; no phrase is shorter.
 RUN = 3
-#: Diagonals at most this far apart belong to one copy of a notice.
-NEAR = 3
-#: Share of a notice's runs that a span must match.
+#: Diagonals at most this far from the strongest one belong to its copy of a notice.
+NEAR = 4
+#: Share of a notice's words that must stand in a span, in the notice's order.
 ENOUGH = 0.6
 
 #: Every byte that separates words becomes a space, capitals become small letters.
@@ -75,36 +80,53 @@ def _hashes():
     return runs
 
 
+def in_order(matches: list[tuple[int, int]]) -> int:
+    """How many template words a span holds in the template's order, from ``(at, place)`` of the runs both have."""
+    words = {(at + k, place + k) for at, place in matches for k in range(RUN)}
+    ends: list[int] = []
+    for _, place in sorted(words, key=lambda w: (w[0], -w[1])):
+        i = bisect_left(ends, place)
+        ends[i : i + 1] = [place]
+    return len(ends)
+
+
+@F.pandas_udf(LongType())
+def _in_order(spans: pd.Series) -> pd.Series:
+    return pd.Series([in_order([(m["at"], m["place"]) for m in span]) for span in spans], dtype="int64")
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """``(doc, copy, label, phrase, first_word, last_word, share)``: each place of a phrase, each span of a notice.
 
     ``doc`` is the row's ``doc_id`` and ``copy`` a hash of its text.
-    ``first_word`` is where the template begins in the text, counted from 0.
-    A phrase needs all its runs on one diagonal.  A notice needs ``ENOUGH`` of them on
-    neighbouring diagonals; ``share`` says how many it has.
+    ``first_word`` and ``last_word`` are the span's ends in the text, counted from 0.
+    A phrase needs all its runs on one diagonal.  A notice needs ``ENOUGH`` of its words;
+    ``share`` says how many stand there.  However often a text repeats a few of them, each counts once.
     """
     keyed = docs.select(F.col("doc_id").cast("string").alias("doc"), F.xxhash64("text").alias("copy"), "text").where(F.length("text") > 0)
     runs = map_slices(keyed, _hashes, "doc string, copy long, runs array<long>")
     places = runs.select("doc", "copy", F.posexplode("runs").alias("place", "run"))
     votes = places.join(F.broadcast(template_positions(docs.sparkSession)), "run")
     key = ["doc", "copy", "template", "label", "phrase", "n_runs"]
-    diagonals = votes.groupBy(*key, (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.countDistinct("at").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
-    )
+    # A diagonal holds each template position at most once, so its list is never longer than the template.
+    diagonals = votes.groupBy(*key, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set(F.struct("at", "place")).alias("matches"))
+    diagonals = diagonals.withColumn("votes", F.size("matches"))
     exact = diagonals.where(F.col("phrase") & (F.col("votes") == F.col("n_runs")))
-    exact = exact.select("doc", "copy", "label", "phrase", F.col("diagonal").alias("first_word"), (F.col("last") + RUN - 1).alias("last_word"), F.lit(1.0).alias("share"))
+    last = (F.col("diagonal") + F.col("n_runs") + RUN - 2).alias("last_word")
+    exact = exact.select("doc", "copy", "label", "phrase", F.col("diagonal").alias("first_word"), last, F.lit(1.0).alias("share"))
     along = Window.partitionBy("doc", "copy", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > NEAR
+    near = along.rangeBetween(-NEAR, NEAR)
     merged = (
         diagonals.where(~F.col("phrase"))
-        .withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("_group", F.sum("_new").over(along))
-        .groupBy(*key, "_group")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), (F.max("last") + RUN - 1).alias("last_word"))
+        .select("*", F.max("votes").over(near).alias("most"), F.max("votes").over(along.rangeBetween(-NEAR, -1)).alias("before"), F.collect_list("matches").over(near).alias("span"))
+        .where((F.col("votes") == F.col("most")) & (F.coalesce("before", F.lit(0)) < F.col("most")))
+        .withColumn("span", F.flatten("span"))
     )
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
-    held = (share >= ENOUGH) & (F.col("last_word") - F.col("first_word") < 2 * (F.col("n_runs") + RUN))
-    return exact.unionByName(merged.where(held).select("doc", "copy", "label", "phrase", "first_word", "last_word", share.alias("share")))
+    # A run shows at most RUN words: spans with too few runs need no closer look.
+    likely = merged.where(F.size(F.array_distinct("span.at")) * RUN >= ENOUGH * (F.col("n_runs") + RUN - 1))
+    ends = F.array_min("span.place").alias("first_word"), (F.array_max("span.place") + RUN - 1).alias("last_word")
+    verified = likely.select("doc", "copy", "label", "phrase", *ends, (_in_order("span") / (F.col("n_runs") + RUN - 1)).alias("share"))
+    return exact.unionByName(verified.where(F.col("share") >= ENOUGH))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
