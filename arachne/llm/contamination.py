@@ -6,6 +6,7 @@ everything is avoided without losing a match: an alignment that good keeps many
 neighbouring matched words with at most one edit between them, so item and
 document share that many word pairs at distance one or two, close together.
 Only documents that share enough of an item's pairs are aligned with it.
+Items of one or two words are looked up as they are.
 
 The items' pairs are sent to every task, so each document is read once and
 nothing but the finds is shuffled.  A large benchmark is searched in parts.
@@ -23,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arachne.llm.licenses import license_words
-from arachne.llm.words import hashed, map_slices, mixed, texts, type_of
+from arachne.llm.words import hashed, map_slices, mixed, texts, type_of, window_hashes
 
-#: Items of fewer words are not searched for.
-LEAST_WORDS = 3
+#: Items of fewer words must stand in a document whole: half of them is any common word.
+ALIGNED = 3
 #: Characters of benchmark text searched for in one pass over the documents; their pairs take about 10 bytes for each.
 TOGETHER = 10_000_000
 
@@ -116,8 +117,6 @@ class Items:
     def near(self, text: np.ndarray) -> np.ndarray:
         """The items that may align with a text: all that do, and few others."""
         always = np.flatnonzero(self.needed == 0)
-        if len(text) < 3:
-            return always
         pairs, at = _pairs(text)
         maybe = self.present[self._first_bits(pairs, self.present)]
         pairs, at = pairs[maybe], at[maybe]
@@ -143,12 +142,42 @@ class Items:
         return np.union1d(item[first][shared >= self.needed[item[first]]], always)
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """Benchmark items of one or two words, by the hash of the whole item."""
+
+    #: For one and for two words: the items' sorted hashes, and the number of each item.
+    known: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, words: list[np.ndarray]) -> ShortItems:
+        known = []
+        for size in range(1, ALIGNED):
+            number = np.array([i for i, w in enumerate(words) if len(w) == size], np.int64)
+            whole = np.concatenate([np.empty(0, np.uint64), *(window_hashes(words[i], size) for i in number)])
+            order = np.argsort(whole, kind="stable")
+            known.append((whole[order], number[order]))
+        return cls(known)
+
+    def within(self, text: np.ndarray) -> list[tuple[int, int]]:
+        """``(item, last word)`` of the first place of each item in a text."""
+        found = []
+        for size, (whole, number) in enumerate(self.known, 1):
+            if len(whole) and len(text) >= size:
+                here, first = np.unique(window_hashes(text, size), return_index=True)
+                at = np.minimum(np.searchsorted(here, whole), len(here) - 1)
+                hit = here[at] == whole
+                found += zip(number[hit].tolist(), (first[at[hit]] + size - 1).tolist(), strict=True)
+        return found
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, score, last_word)``: each benchmark item found in a document.
 
     ``score`` is the alignment's share of a full match, at least ``least``;
     ``last_word`` is where it ends in the document.  Words are lower-cased runs of letters and digits.
-    Items of fewer than ``LEAST_WORDS`` words, null texts and rows without an id match nothing.
+    An item of one or two words is found where it stands whole, with a score of 1.
+    Items without words, null texts and rows without an id match nothing.
     Repeated rows give one row.  Other columns are ignored; no match gives an empty table.
     """
     spark = docs.sparkSession
@@ -157,11 +186,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
     names = ["doc_id", "item", "score", "last_word"]
 
     def search(part: DataFrame) -> DataFrame:
-        bodies = [(row.item, words) for row in part.collect() if len(words := hashed(plain_words(row.item.encode()))) >= LEAST_WORDS]
-        sent = spark.sparkContext.broadcast(([body for body, _ in bodies], Items.of([words for _, words in bodies], least)))
+        bodies = sorted(((row.item, hashed(plain_words(row.item.encode()))) for row in part.collect()), key=lambda b: len(b[1]), reverse=True)
+        long = [words for _, words in bodies if len(words) >= ALIGNED]
+        sent = spark.sparkContext.broadcast(([body for body, _ in bodies], Items.of(long, least), ShortItems.of([words for _, words in bodies])))
 
         def start():
-            known_as, index = sent.value
+            known_as, index, short = sent.value
 
             def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
                 owner, found = [], []
@@ -172,6 +202,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
                         if score >= least:
                             owner.append(i)
                             found.append((known_as[k], score, end))
+                    for k, end in short.within(words):
+                        owner.append(i)
+                        found.append((known_as[k], 1.0, end))
                 made = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.int64()))]
                 return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner, pa.int64())), *made], names)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arachne.llm import repeats
 from arachne.llm.components import components
 from arachne.llm.contamination import aligned, contaminated, plain_words
-from arachne.llm.licenses import license_scan
+from arachne.llm.licenses import license_scan, license_spans
 from arachne.llm.mixing import mix, mixed_sizes
 from arachne.llm.near_duplicates import near_duplicates
 from arachne.llm.personal_data import masked, personal_data_digest
@@ -235,6 +235,33 @@ def test_license_phrases_and_notices(spark):
     assert (got[4].labels, got[5].labels, got[5].n_words) == ("", "", 0)
 
 
+def test_repeated_or_shuffled_words_are_no_license(spark):
+    permission = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"
+    words = permission.split()
+    parts = [" ".join(words[k : k + 3]) for k in range(0, len(words), 3)]
+    rows = [
+        (1, "of this software " * 12),
+        (2, "public license version " * 7),
+        (3, "of this software " * 12 + permission.upper() + " of this software" * 12),
+        (4, permission.replace("free of charge", "free of any charge").replace("this software", "this new software")),
+        (5, f"{permission} {prose(30)} {permission}"),
+        (6, " ".join(reversed(parts))),
+        (7, " ".join(words[:8])),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {1: "", 2: "", 3: "mit", 4: "mit", 5: "mit", 6: "", 7: ""}
+    spans = {(r.doc, r.first_word, r.last_word) for r in license_spans(docs.where("doc_id = 5")).collect()}
+    assert spans == {("5", 0, 19), ("5", 50, 69)}
+
+
+def test_contamination_finds_the_shortest_items_and_documents(spark):
+    items = [(1, "a b c"), (2, "Xylophone!"), (3, "blue whale"), (4, "?"), (5, "whale blue whale"), (6, "blue whale")]
+    rows = [(1, "a b"), (2, "a"), (3, "one xylophone, one blue whale"), (4, "a whale that is blue"), (5, "xylophone"), (6, "")]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (round(r.score, 2), r.last_word) for r in found.collect()}
+    assert got == {(1, 1): (0.67, 1), (3, 2): (1.0, 1), (3, 3): (1.0, 4), (3, 6): (1.0, 4), (3, 5): (0.67, 4), (5, 2): (1.0, 0)}
+
+
 def test_contamination_finds_copies_and_edits(docs, benchmark, spark):
     more = spark.createDataFrame([(50, prose(40) + " " + edited(PASSAGE, 7).upper() + "!")], "doc_id long, text string")
     got = {(r.doc_id, r.item_id): r.score for r in contaminated(docs.select("doc_id", "text").unionAll(more), benchmark).collect()}
