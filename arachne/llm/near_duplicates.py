@@ -9,8 +9,10 @@ candidates.  Candidates are grouped, their texts fetched, and each group's
 sets are compared in full: no link rests on a sketch.
 
 Groups stay bounded.  A cluster of candidates of up to ``GROUP`` sets is one
-group.  A larger cluster is compared bucket by bucket, and a bucket above
-``GROUP`` sets in pairs of blocks, which together meet every pair in it.
+group.  In a larger cluster each set is first compared with the lowest set that it shares
+a bucket with, in blocks that each get a copy of that set.  This alone joins most near copies
+of one text.  After that only buckets whose sets are not yet all joined are compared,
+in pairs of blocks, and blocks of sets that are already joined don't meet each other.
 """
 
 from __future__ import annotations
@@ -123,17 +125,50 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield edges(ids, sets)
 
 
-def _groups(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """``(rep, group)``: the groups in which each candidate is compared."""
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
+def _links(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(a, b)``: the links within each group of ``groups(rep, group)``, as edges that join what is linked."""
+    found = groups.join(docs, F.col("rep") == F.col("doc_id")).select("group", "rep", "text")
+    return found.repartition("group").sortWithinPartitions("group", "rep").mapInArrow(_compared, "a long, b long")
+
+
+def starred(buckets: DataFrame) -> DataFrame:
+    """``(rep, group)``: each set with the lowest set it shares a bucket with, ``GROUP`` of them at a time."""
+    near = buckets.groupBy("rep").agg(F.min("low").alias("low"))
+    blocks = near.groupBy("low").agg(F.ceil(F.count("*") / GROUP).alias("blocks")).checkpoint()
+    block = F.xxhash64(F.lit("star"), "low", "block").alias("group")
+    # A set that is lowest in its own buckets goes to all blocks, any other to one.
+    each = near.where(F.col("rep") != F.col("low")).join(blocks, "low").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
+    lowest = blocks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return each.select("rep", block).unionByName(lowest.select(F.col("low").alias("rep"), block))
+
+
+def unsettled(buckets: DataFrame, joined: DataFrame) -> DataFrame:
+    """``(rep, group)``: blocks of each bucket that together meet every two sets not in one component of ``joined``."""
+    named = buckets.join(joined.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    parts = named.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where(F.col("most") < F.col("n")).checkpoint()
+    half = GROUP // 2
+    inside, outside = F.ceil(F.col("most") / half), F.ceil((F.col("n") - F.col("most")) / half)
+    open_rows = named.join(main.select("band", "main", inside.alias("inside"), outside.alias("outside")), "band")
+    # Blocks below ``outside`` hold the sets beside the largest component, the others that component.
+    settled = F.col("component") == F.col("main")
+    own = F.when(settled, F.col("outside") + F.pmod(F.xxhash64("rep"), "inside")).otherwise(F.pmod(F.xxhash64("rep"), "outside"))
+    last = F.when(settled, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1
+    met = open_rows.select("rep", "band", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    return met.select("rep", F.xxhash64(F.lit("bucket"), "band", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+
+
+def _compared_links(members: DataFrame, buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(a, b)``: edges that join all linked candidates."""
+    # The counts are written first here and above: the join with them can then split a frequent key.
+    sizes = members.groupBy("component").agg(F.count("*").alias("n")).checkpoint()
     sized = members.join(sizes, "component")
-    small = sized.where(F.col("n") <= GROUP).select("rep", F.xxhash64(F.lit("cluster"), "component").alias("group"))
-    large = sized.where(F.col("n") > GROUP).select("rep").join(buckets, "rep")
-    large = large.join(large.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
-    blocks = F.ceil(F.col("n") / GROUP)
-    own = F.pmod(F.xxhash64("rep"), blocks)
-    met = large.select("rep", "band", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    return small.unionByName(met.select("rep", F.xxhash64(F.lit("bucket"), "band", F.least("own", "other"), F.greatest("own", "other")).alias("group")))
+    links = _links(sized.where(F.col("n") <= GROUP).select("rep", F.xxhash64(F.lit("cluster"), "component").alias("group")), docs)
+    if not sizes.where(F.col("n") > GROUP).head(1):
+        return links
+    large = buckets.join(sized.where(F.col("n") > GROUP).select("rep"), "rep").checkpoint()
+    first = _links(starred(large), docs).checkpoint()
+    return links.unionByName(first).unionByName(_links(unsettled(large, components(first)), docs))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -156,10 +191,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = distinct.groupBy("band").agg(F.min("rep").alias("low"), F.count("*").alias("n")).where("n > 1").select("band", "low")
     buckets = distinct.join(lowest, "band").checkpoint()
     members = components(buckets.select(F.col("rep").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "rep")
-    groups = _groups(members, buckets.select("rep", "band"))
-    found = groups.join(docs, F.col("rep") == F.col("doc_id")).select("group", "rep", "text")
-    links = found.repartition("group").sortWithinPartitions("group", "rep").mapInArrow(_compared, "a long, b long")
-    joined = components(links).select(F.col("id").alias("rep"), "component")
+    joined = components(_compared_links(members, buckets, docs)).select(F.col("id").alias("rep"), "component")
     named = first.join(joined, "rep", "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("_component"))
     out = rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("_component")).otherwise(F.col("doc_id"))

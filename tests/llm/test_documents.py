@@ -16,6 +16,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arachne.llm import components as parts
+from arachne.llm import near_duplicates as near
 from arachne.llm import repeats
 from arachne.llm.components import components
 from arachne.llm.contamination import aligned, contaminated, plain_words
@@ -166,6 +168,48 @@ def test_near_duplicates_match_brute_force(docs):
     assert got == {i: (len(sets[i]), least[i], least[i] == i) for i in sets}
 
 
+def test_large_clusters_are_compared_in_full_without_all_pairs(spark, monkeypatch):
+    """Near copies of one text, chains that drift away from it, and texts that only nearly reach the limit."""
+    monkeypatch.setattr(near, "GROUP", 20)
+    draw = random.Random(3)
+    base = prose(120).split()
+    rows, drift = [], list(base)
+    for i in range(260):
+        words = list(base)
+        if i % 4 == 1:
+            drift[draw.randrange(120)] = f"d{i}"
+            words = list(drift)
+        for _ in range(i % 7 if i % 4 else draw.choice([1, 2, 5, 6])):
+            words[draw.randrange(120)] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    sets = {i: set(zip(*(t.split()[k:] for k in range(5)), strict=False)) for i, t in rows}
+    pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    least = {i: i for i in sets}
+    while any(least[a] != least[b] for a, b in pairs):
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    assert 3 < len(set(least.values())) < 200
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == least
+
+
+def test_joined_copies_are_sent_once(spark):
+    n = 4_000
+    buckets = spark.range(n).select(F.col("id").alias("rep"), F.explode(F.sequence(F.lit(1), F.lit(32))).alias("band"), F.lit(0).cast("long").alias("low"))
+    assert near.starred(buckets).count() == n - 1 + n // near.GROUP
+    joined = spark.range(n).select("id", F.lit(0).cast("long").alias("component"))
+    assert near.unsettled(buckets, joined).count() == 0
+    alone = near.unsettled(buckets.where("band = 1"), joined.where("id != 7"))
+    assert n <= alone.count() <= n + n // near.GROUP * 2 + 1
+
+
+def test_components_of_a_busy_vertex(spark, monkeypatch):
+    monkeypatch.setattr(parts, "BUSY", 5)
+    edges = spark.range(1, 60).select(F.lit(30).cast("long").alias("a"), F.col("id").alias("b")).unionAll(spark.createDataFrame([(100, 101), (59, 200)], "a long, b long"))
+    got = {r.id: r.component for r in components(edges).collect()}
+    assert got == {i: 1 for i in [*range(1, 60), 200]} | {100: 100, 101: 100}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 12).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).unionAll(spark.createDataFrame([(100, 101), (101, 101)], "a long, b long"))
     got = {r.id: r.component for r in components(edges).collect()}
