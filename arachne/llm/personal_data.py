@@ -1,15 +1,18 @@
 """Personal data in documents: patterns, and a trained tagger that finds what they miss.
 
 The patterns label a bounded sample of documents, and the tagger learns from
-these spans, also with the country code taken off phone numbers, so that it
-knows a number by its surroundings and shape.  All four kinds contain a digit
-or an at sign, so only the surroundings of those are tagged; every text is searched
-for them in full.
+these spans as they stand and rewritten in forms that no pattern finds: phone numbers
+without country code, other separators, spaces around signs, ``(at)`` for the at sign.
+All four kinds contain a digit or an at sign in one of its forms, so only the
+surroundings of those are tagged; every text is searched for them in full.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Callable
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +28,46 @@ TEACHERS = 1_000
 #: Characters around a digit or an at sign that are tagged with it.
 AROUND = 24
 
-_SIGN = re.compile(f"[0-9@](?:.{{0,{2 * AROUND}}}[0-9@])*", re.DOTALL)
+#: Characters by which the tagger may miss a span's ends.
+SLACK = 5
+
+_AT = r"(?:@|[(\[] ?at ?[)\]])"
+_SIGN = re.compile(f"(?:[0-9]|{_AT})(?:.{{0,{2 * AROUND}}}(?:[0-9]|{_AT}))*", re.DOTALL)
 _COUNTRY = re.compile(r"\+[0-9]{1,3}[ .-]?")
-#: What a tagged span must look like to count: shape per kind.
-_SHAPES = (
-    re.compile(r"[^\s@]+ ?@ ?[^\s@]+\.[^\s@]+"),
-    re.compile(r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}"),
-    re.compile(r"[0-9](?:[ .-]{0,2}[0-9]){12,18}"),
-    re.compile(r"[+(]?[0-9](?:[ ().-]{0,3}[0-9]){6,14}"),
+#: What a tagged span must look like to count, from one word's edge to another's: shape per kind.
+_SHAPES = tuple(
+    re.compile(rf"(?<![0-9A-Za-z]){shape}(?![0-9A-Za-z])")
+    for shape in (
+        rf"[\w.%+-]+ ?{_AT} ?[\w-]+(?:\.[\w-]+)+",
+        r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}",
+        r"[0-9](?:[ ./-]{0,3}[0-9]){11,18}",
+        r"[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){6,14}",
+    )
 )
 
 
+def rewritten(kind: int, span: str, draw: Random) -> str:
+    """The same data in a form that its pattern misses."""
+    if KINDS[kind] == "email":
+        span = draw.choice([span, re.sub(r"\.?[0-9]+", "", span)])
+        return span.replace("@", draw.choice([" @ ", "(at)", " (at) ", "[at]", " [at] "]))
+    if KINDS[kind] == "ip":
+        return span.replace(".", draw.choice([" . ", ". "]))
+    digits = re.sub("[^0-9]", "", span)
+    if KINDS[kind] == "card":
+        return draw.choice([".", "/", " - ", "  "]).join(digits[k : k + 4] for k in range(0, len(digits), 4))
+    local = re.sub("[^0-9]", "", _national(kind, span))[-draw.choice([7, 8, 9, 10, 10]) :]
+    area, rest = f"0{local[: draw.choice([2, 3])]}", local[3:]
+    split = draw.choice(["-", " ", ".", ""])
+    return draw.choice([f"({local[:3]}) {rest[:3]}{split}{rest[3:]}", f"{local[:3]}-{rest[:3]}-{rest[3:]}", f"{local[:3]}.{rest[:3]}.{rest[3:]}", f"{area} {rest}", f"{area}/{rest}", f"{area}-{rest[:3]} {rest[3:]}"])
+
+
 def _plausible(kind: int, span: str) -> bool:
-    """Whether a tagged span passes its kind's own check: a card's check digit, an address's range."""
+    """Whether a tagged span passes its kind's own check: a card's check digit, an address's range, more than a bare number."""
     if KINDS[kind] == "card":
         return luhn(re.sub("[^0-9]", "", span))
+    if KINDS[kind] == "phone":
+        return not span.isdigit() or span[0] == "0"
     return KINDS[kind] != "ip" or all(int(part) < 256 for part in span.split("."))
 
 
@@ -47,18 +75,34 @@ def _regions(text: str) -> list[tuple[int, int]]:
     return [(max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)) for m in _SIGN.finditer(text)]
 
 
+def _national(kind: int, span: str) -> str:
+    """A phone number without its country code; anything else as it stands."""
+    return _COUNTRY.sub("", span, count=1) if KINDS[kind] == "phone" else span
+
+
+def _labelled(text: str, spans: list[tuple[int, int, int]], form: Callable[[int, str], str]) -> tuple[str, np.ndarray]:
+    """A text with its spans in another form, and its tags."""
+    parts, tags, at = [], [], 0
+    for start, kind, end in spans:
+        if start < at:
+            continue
+        held = form(kind, text[start:end])
+        parts += [text[at:start], held]
+        tags += [0] * (start - at) + [kind + 1] * len(held)
+        at = end
+    return "".join([*parts, text[at:]]), np.array([*tags, *[0] * (len(text) - at)])
+
+
 def lessons(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     """Windows of character classes and tags around the signs in a text; tag 0 is none, then the kinds."""
-    out = []
+    out, draw = [], Random(text)
+    forms = (lambda kind, span: span, _national, *[lambda kind, span: rewritten(kind, span, draw)] * 2)
     for a, b in _regions(text):
         part = text[a : max(b, a + WINDOW)]
-        every, labels, national = classes(part), np.zeros(len(part), int), np.ones(len(part), bool)
-        for start, kind, end in base_spans(part):
-            labels[start:end] = kind + 1
-            if KINDS[kind] == "phone":
-                national[start : _COUNTRY.match(part, start).end()] = False
-        for version in [slice(None)] if national.all() else [slice(None), national]:
-            x, tags = every[version], labels[version]
+        spans = base_spans(part)
+        for form in forms if spans else forms[:1]:
+            known, tags = _labelled(part, spans, form)
+            x = classes(known)
             for at in range(0, max(1, len(x) - WINDOW // 2), WINDOW // 2):
                 gap = max(0, at + WINDOW - len(x))
                 out.append((np.pad(x[at : at + WINDOW], (0, gap), constant_values=CLASSES - 1), np.pad(tags[at : at + WINDOW], (0, gap))))
@@ -80,6 +124,14 @@ def taught_tagger(docs: DataFrame) -> dict | None:
     return train(np.array([x for x, _ in made]), np.array([y for _, y in made]), len(KINDS) + 1)
 
 
+def _shaped(text: str, kind: int, start: int, end: int) -> tuple[int, int, int] | None:
+    """The span of a kind's shape where the tagger saw one, if there is any."""
+    stop = end + SLACK + 1
+    m = _SHAPES[kind].search(text, max(0, start - SLACK), stop)
+    whole = m and m.start() < end and m.end() > start and (m.end() < stop or stop >= len(text))
+    return (m.start(), kind, m.end()) if whole and _plausible(kind, m[0]) else None
+
+
 def tagged_spans(rows: list[str], tagger: dict | None, taken: list[list[tuple[int, int, int]]]) -> list[list[tuple[int, int, int]]]:
     """For each text, ``(start, kind, end)`` of what the tagger finds beside the spans already taken."""
     places = [(i, a, b) for i, text in enumerate(rows) for a, b in _regions(text)] if tagger else []
@@ -87,12 +139,15 @@ def tagged_spans(rows: list[str], tagger: dict | None, taken: list[list[tuple[in
     for (i, a, b), tags in zip(places, decode([rows[i][a:b] for i, a, b in places], tagger), strict=True):
         edges = [0, *(np.flatnonzero(np.diff(tags)) + 1).tolist(), len(tags)]
         for start, end in zip(edges, edges[1:], strict=False):
-            if tags[start] and (m := _SHAPES[tags[start] - 1].search(rows[i][a + start : a + end])) and _plausible(int(tags[start]) - 1, m[0]):
-                found[i].add((a + start + m.start(), int(tags[start]) - 1, a + start + m.end()))
+            if tags[start] and (span := _shaped(rows[i], int(tags[start]) - 1, a + start, a + end)):
+                found[i].add(span)
     out: list[list[tuple[int, int, int]]] = [[] for _ in rows]
     for mine, known, spans in zip(out, taken, found, strict=True):
+        held = sorted(known)
         for start, kind, end in sorted(spans):
-            if all(end <= s or start >= e for s, _, e in (*known, *mine[-1:])):
+            at = bisect_left(held, (end,))
+            # Spans of different kinds may overlap among the patterns' own, so a few before are looked at.
+            if all(e <= start for _, _, e in held[max(0, at - 2 * len(KINDS)) : at]) and (not mine or mine[-1][2] <= start):
                 mine.append((start, kind, end))
     return out
 
