@@ -1,9 +1,8 @@
 """Connected components of an edge table, by alternating star steps.
 
 Each round points every vertex at the smallest vertex it can see.  Groups are
-reduced with a map-side minimum and joined back.  The minima of vertices with very
-many edges are sent to the edges instead, so that no task gathers
-such a vertex.  Every round is checkpointed to the shared
+reduced with a map-side minimum and joined back.  In that join one task reads all edges
+of a vertex, two numbers each, as a stream that is never held in memory.  Every round is checkpointed to the shared
 folder, so a lost executor costs one round at most.
 """
 
@@ -15,17 +14,9 @@ from pyspark.sql import functions as F
 from arachne.session import checkpoint_root
 
 
-#: A vertex with more than one in ``BUSY`` of all edges is busy; each edge has two ends, so at most ``2 * BUSY`` are.
-BUSY = 1_000
-
-
-def _pointed(pairs: DataFrame, least, edges: int) -> DataFrame:
+def _pointed(pairs: DataFrame, least) -> DataFrame:
     """``pairs(a, b)`` with ``low``, the smallest of what ``a`` sees."""
-    lows = pairs.groupBy("a").agg(least.alias("low"), F.count("*").alias("n"))
-    busy = F.col("n") > max(BUSY, edges // BUSY)
-    marked = pairs.join(F.broadcast(lows.where(busy).select("a", "low")), "a", "left")
-    others = marked.where(F.col("low").isNull()).select("a", "b").join(lows.where(~busy).select("a", "low"), "a")
-    return marked.where(F.col("low").isNotNull()).unionByName(others)
+    return pairs.join(pairs.groupBy("a").agg(least.alias("low")), "a")
 
 
 def _state(edges: DataFrame):
@@ -42,10 +33,10 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("a") != F.col("b")).select(a.alias("a"), b.alias("b")).distinct().checkpoint()
     before = None
     while (now := _state(edges)) != before:
-        before, count = now, now[0]
+        before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _pointed(both, F.least(F.min("b"), F.min("a")), count).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = _pointed(large, F.min("b"), count)
+        large = _pointed(both, F.least(F.min("b"), F.min("a"))).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        small = _pointed(large, F.min("b"))
         edges = (
             small.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .where(F.col("a") != F.col("b"))

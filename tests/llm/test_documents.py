@@ -16,7 +16,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arachne.llm import components as parts
 from arachne.llm import near_duplicates as near
 from arachne.llm import repeats
 from arachne.llm.components import components
@@ -203,8 +202,7 @@ def test_joined_copies_are_sent_once(spark):
     assert n <= alone.count() <= n + n // near.GROUP * 2 + 1
 
 
-def test_components_of_a_busy_vertex(spark, monkeypatch):
-    monkeypatch.setattr(parts, "BUSY", 5)
+def test_components_of_a_busy_vertex(spark):
     edges = spark.range(1, 60).select(F.lit(30).cast("long").alias("a"), F.col("id").alias("b")).unionAll(spark.createDataFrame([(100, 101), (59, 200)], "a long, b long"))
     got = {r.id: r.component for r in components(edges).collect()}
     assert got == {i: 1 for i in [*range(1, 60), 200]} | {100: 100, 101: 100}
