@@ -235,7 +235,7 @@ def pagerank_converged(
     src: str = "src",
     dst: str = "dst",
     key: str = "id",
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """PageRank by delta propagation until no change exceeds ``tol``; ``(key, rank)``.
 
@@ -246,8 +246,11 @@ def pagerank_converged(
 
     Each round propagates only the frontier (vertices whose last change exceeds
     ``tol``), which shrinks geometrically; the per-round changes are
-    checkpointed and summed per vertex once at the end.
+    checkpointed and summed per vertex once at the end.  All changes together shrink by
+    ``damping`` in each round, so below 1 every graph settles; ``max_iterations`` stops earlier, with an error.
     """
+    if max_iterations is None and not damping < 1:
+        raise ValueError(f"ranks need not settle at damping {damping}; give max_iterations")
     spark = edges.sparkSession
     checkpoint_root(spark)
     n_parts = shuffle_partitions(spark)

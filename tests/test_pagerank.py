@@ -192,6 +192,8 @@ def test_warm_start_reaches_the_fixed_point(spark):
 def test_convergence_guard_raises(spark):
     with pytest.raises(pr.ConvergenceError):
         pr.pagerank_converged(edges_df(spark, TINY), max_iterations=3)
+    with pytest.raises(ValueError, match="damping"):
+        pr.pagerank_converged(edges_df(spark, TINY), damping=1.0)
 
 
 def test_top_ranked_orders_ties_by_key(spark):
