@@ -1,26 +1,18 @@
 """Connected components of an edge table, by alternating star steps.
 
-Each round points every vertex at the smallest vertex it can see.  Groups are
-reduced with a map-side minimum and joined back.  In that join one task reads all edges
-of a vertex, two numbers each, as a stream that is never held in memory.  Every round is checkpointed to the shared
+Edges point from the larger to the smaller vertex.  Each round first points
+every vertex at the smallest that its lower neighbours point at, then all lower
+neighbours of one vertex at the smallest of them.  No edge is stored or sent in both
+directions.  Every round is checkpointed to the shared
 folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from arachne.session import checkpoint_root
-
-
-def _pointed(pairs: DataFrame, least) -> DataFrame:
-    """``pairs(a, b)`` with ``low``, the smallest of what ``a`` sees."""
-    return pairs.join(pairs.groupBy("a").agg(least.alias("low")), "a")
-
-
-def _state(edges: DataFrame):
-    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+from arachne.session import checkpoint_root, observed
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -31,18 +23,16 @@ def components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     a, b = F.greatest("a", "b"), F.least("a", "b")
     edges = edges.where(F.col("a") != F.col("b")).select(a.alias("a"), b.alias("b")).distinct().checkpoint()
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _pointed(both, F.least(F.min("b"), F.min("a"))).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = _pointed(large, F.min("b"))
-        edges = (
-            small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .where(F.col("a") != F.col("b"))
-            .unionByName(small.select("a", F.col("low").alias("b")))
-            .distinct()
-            .checkpoint()
-        )
+    lower = F.col("b") != F.col("low")
+    changed = True
+    while changed:
+        lows = edges.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "b")
+        large = edges.join(lows, "b", "left").select("a", F.coalesce("low", "b").alias("b"), F.col("low").isNotNull().alias("moved"))
+        # Dealt out by vertex first, the rows need no other shuffle for the distinct edges and their minimum.
+        small = large.repartition("a").distinct().withColumn("low", F.min("b").over(Window.partitionBy("a")))
+        seen = Observation()
+        small = small.observe(seen, F.count_if(F.col("moved") | lower).alias("changed"))
+        edges = small.select(F.when(lower, F.col("b")).otherwise(F.col("a")).alias("a"), F.col("low").alias("b")).checkpoint()
+        changed = observed(seen, ("changed",))["changed"]
     found = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return found.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

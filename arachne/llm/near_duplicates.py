@@ -5,7 +5,7 @@ once, so exact copies cost one row each.  The sketch throws the set's elements
 into bins in rounds; later rounds fill only what earlier ones left empty, and
 the last rounds reach each bin in turn, so every coordinate is filled even
 for the shortest text.  Sets that agree on a whole band of coordinates become
-candidates.  Candidates are grouped, their texts fetched, and each group's
+candidates.  Candidates are grouped, their texts fetched once and compressed, and each group's
 sets are compared in full: no link rests on a sketch.
 
 Groups stay bounded.  A cluster of candidates of up to ``GROUP`` sets is one
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arachne.llm.components import components
+from arachne.llm.repeats import packing, unpacked
 from arachne.llm.words import hashed, lists, map_slices, mixed, texts, type_of, window_hashes
 from arachne.session import checkpoint_root
 
@@ -79,8 +80,8 @@ def _sketched():
     return rows
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the smallest index of a set that it is linked with, directly or through others."""
+def linked(ids: list[int], sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, the smallest index of a set that it is linked with, directly or through others; equal ids are linked."""
     n, sizes = len(sets), np.array([len(s) for s in sets], np.float64)
     row = np.repeat(np.arange(n), sizes.astype(np.int64))
     _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -96,7 +97,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         part[row[lo:hi], column[lo:hi] - start] = 1
         common += part @ part.T
     alike = 100.0 * common >= ALIKE * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(alike, True)
+    alike |= np.equal.outer(ids, ids)
     label = np.arange(n)
     while True:
         lower = np.where(alike, label[None, :], n).min(axis=1)
@@ -107,16 +108,16 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by group in; an edge from each linked document to the first of its links out."""
+    """Rows sorted by group and document in; an edge from each document to the first that it is linked with in its group out."""
 
     def edges(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
-        first = linked(sets) if len(sets) > 1 else np.zeros(len(sets), np.int64)
-        pairs = [(ids[i], ids[j]) for i, j in enumerate(first) if i != j]
+        first = linked(ids, sets) if len(sets) > 1 else np.zeros(len(sets), np.int64)
+        pairs = sorted({(ids[i], ids[j]) for i, j in enumerate(first) if ids[i] != ids[j]})
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     group, ids, sets = None, [], []
     for batch in batches:
-        for key, doc, text in zip(batch.column("group").to_pylist(), batch.column("rep").to_pylist(), texts(batch), strict=True):
+        for key, doc, text in zip(batch.column("group").to_pylist(), batch.column("rep").to_pylist(), unpacked(batch), strict=True):
             if key != group:
                 yield edges(ids, sets)
                 group, ids, sets = key, [], []
@@ -125,9 +126,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield edges(ids, sets)
 
 
-def _links(groups: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(a, b)``: the links within each group of ``groups(rep, group)``, as edges that join what is linked."""
-    found = groups.join(docs, F.col("rep") == F.col("doc_id")).select("group", "rep", "text")
+def _links(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(a, b)``: for each group of ``groups(rep, group)``, edges from what is linked in it to the lowest that it is linked with."""
+    found = groups.join(candidates, "rep").select("group", "rep", "packed")
     return found.repartition("group").sortWithinPartitions("group", "rep").mapInArrow(_compared, "a long, b long")
 
 
@@ -158,17 +159,25 @@ def unsettled(buckets: DataFrame, joined: DataFrame) -> DataFrame:
     return met.select("rep", F.xxhash64(F.lit("bucket"), "band", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
 
 
-def _compared_links(members: DataFrame, buckets: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(a, b)``: edges that join all linked candidates."""
+def _joined(members: DataFrame, buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, component)``: the candidates that are linked with others, and the lowest that each is linked with, directly or through others."""
+    # Later steps read only the candidates' texts, so that all documents are shuffled once.
+    texts_of = map_slices(docs, packing, "doc_id long, packed binary").withColumnRenamed("doc_id", "rep")
+    candidates = texts_of.join(members.select("rep"), "rep", "left_semi").checkpoint()
     # The counts are written first here and above: the join with them can then split a frequent key.
     sizes = members.groupBy("component").agg(F.count("*").alias("n")).checkpoint()
-    sized = members.join(sizes, "component")
-    links = _links(sized.where(F.col("n") <= GROUP).select("rep", F.xxhash64(F.lit("cluster"), "component").alias("group")), docs)
+    sized = members.join(sizes, "component").checkpoint()
+    # A small cluster is one group, so the edges found in it are already its components.
+    small = _links(sized.where(F.col("n") <= GROUP).select("rep", F.xxhash64(F.lit("cluster"), "component").alias("group")), candidates)
+    small = small.checkpoint().select(F.col("a").alias("id"), F.col("b").alias("component"))
     if not sizes.where(F.col("n") > GROUP).head(1):
-        return links
+        return small
     large = buckets.join(sized.where(F.col("n") > GROUP).select("rep"), "rep").checkpoint()
-    first = _links(starred(large), docs).checkpoint()
-    return links.unionByName(first).unionByName(_links(unsettled(large, components(first)), docs))
+    joined = components(_links(starred(large), candidates))
+    more = _links(unsettled(large, joined), candidates).checkpoint()
+    if more.head(1):
+        joined = components(more.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    return small.unionByName(joined)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -187,11 +196,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = map_slices(docs, _sketched, f"doc_id {type_of(docs, 'doc_id')}, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     sets = rows.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     first = sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
-    distinct = sets.join(first, ["set_a", "set_b"]).where(F.col("doc_id") == F.col("rep")).select("rep", F.explode("bands").alias("band")).distinct()
+    distinct = sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")).select("rep", F.explode("bands").alias("band"))
     lowest = distinct.groupBy("band").agg(F.min("rep").alias("low"), F.count("*").alias("n")).where("n > 1").select("band", "low")
     buckets = distinct.join(lowest, "band").checkpoint()
-    members = components(buckets.select(F.col("rep").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "rep")
-    joined = components(_compared_links(members, buckets, docs)).select(F.col("id").alias("rep"), "component")
+    members = components(buckets.select(F.col("rep").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "rep").checkpoint()
+    joined = _joined(members, buckets, docs).withColumnRenamed("id", "rep")
     named = first.join(joined, "rep", "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("_component"))
     out = rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("_component")).otherwise(F.col("doc_id"))

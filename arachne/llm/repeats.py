@@ -152,7 +152,7 @@ def _compare(kind: Windows):
     return compare
 
 
-def _packed():
+def packing():
     """Texts compressed for the shuffle; null stays null."""
     packer = ZstdCompressor(level=1)
 
@@ -235,7 +235,7 @@ def repeated_runs(docs: DataFrame, kind: Windows) -> DataFrame:
         *(F.collect_set(F.when(F.col("path") == name, F.col("start"))).alias(name) for name in ("equal", "unequal", "many"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc"))
-    packed = map_slices(docs, _packed, f"doc_id {doc_id}, packed binary")
+    packed = map_slices(docs, packing, f"doc_id {doc_id}, packed binary")
     followed = packed.join(marks, same).select("doc_id", "packed", "equal", "unequal", "many")
     sent = map_slices(followed, parts, "anchor long, doc_id long, copy long, start long, length long, part binary, again boolean")
     place = F.when(F.col("part").isNull(), F.hash("doc_id", "copy").cast("long")).otherwise(F.col("anchor"))

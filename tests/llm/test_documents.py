@@ -192,6 +192,24 @@ def test_large_clusters_are_compared_in_full_without_all_pairs(spark, monkeypatc
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == least
 
 
+@pytest.mark.parametrize(("group", "calls"), [(500, 1), (2, 3)])
+def test_only_candidates_are_sent_to_be_compared(spark, monkeypatch, group, calls):
+    """Texts without a near copy are left out, also when a large cluster takes several comparisons."""
+    links, sent = near._links, []
+
+    def noted(groups, docs):
+        sent.append(docs.count())
+        return links(groups, docs)
+
+    monkeypatch.setattr(near, "GROUP", group)
+    monkeypatch.setattr(near, "_links", noted)
+    base = " ".join(f"w{k}" for k in range(120))
+    rows = [(i, f"{base} end{i}") for i in range(3)] + [(i, " ".join(f"{i}x{k}" for k in range(50))) for i in range(3, 40)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i < 3 else i for i in range(40)}
+    assert sent == [3] * calls
+
+
 def test_joined_copies_are_sent_once(spark):
     n = 4_000
     buckets = spark.range(n).select(F.col("id").alias("rep"), F.explode(F.sequence(F.lit(1), F.lit(32))).alias("band"), F.lit(0).cast("long").alias("low"))
