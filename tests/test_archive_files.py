@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import zlib
 
 import pytest
 
@@ -61,9 +62,11 @@ def test_records_before_the_first_damage_count(spark, content, read, error):
 
 
 def test_data_before_a_broken_byte_of_a_member_counts(spark):
-    member = bytearray(gzip.compress(b"".join(FIVE) + record(os.urandom(200_000).hex())))
-    member[len(member) // 2 : len(member) // 2 + 50] = b"\xff" * 50
-    scan = scan_stored_archives(spark.createDataFrame([("a.gz", bytes(member))], FILES))
+    last, packer = record(os.urandom(200_000).hex()), zlib.compressobj(wbits=31)
+    start = packer.compress(b"".join(FIVE) + last[:200_000]) + packer.flush(zlib.Z_FULL_FLUSH)
+    rest = packer.compress(last[200_000:]) + packer.flush()
+    # The damage hits the start of a compressed block: elsewhere it may pass for data until the checksum.
+    scan = scan_stored_archives(spark.createDataFrame([("a.gz", start + b"\xff" * 50 + rest[50:])], FILES))
     assert scan.where("damaged is null").count() == 5 and damages(scan).first().records_read == 5
 
 
